@@ -1,0 +1,23 @@
+"""Business-question jobs agree with their reference SQL on the regular and the dirty table sets."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from tests.oracle import assert_same
+from txnlens.plans import questions
+from txnlens.plans.common import reference_sql
+
+JOBS = [
+    "kpi_platform",
+]
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", JOBS)
+def test_matches_reference_sql(spark, data_root, name, data_set):
+    data_dir = os.path.join(data_root, data_set)
+    df = getattr(questions, name)(spark, data_dir)
+    assert_same(df, reference_sql(name), data_dir)

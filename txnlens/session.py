@@ -42,12 +42,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     as the checkpoint folder, so that later calls and ``DataFrame.checkpoint`` agree.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir()
+    if root:
+        return root
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = tempfile.mkdtemp(prefix="txnlens-ckpt-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    return root
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:

@@ -38,3 +38,33 @@ def derive_columns(current: DataFrame) -> DataFrame:
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """Landed records -> one current, typed and enriched row per transaction."""
     return derive_columns(current_transactions(raw))
+
+
+def backfill_columns(df: DataFrame) -> DataFrame:
+    """Add the derived columns a frame lacks, from the columns it has.
+
+    Frames loaded from exported files may carry only part of the analysis columns; this
+    adds ``amount_inr`` (from a column named like ``amount``), ``is_success``,
+    ``is_same_bank``, ``month_num`` (from ``timestamp`` or ``month``) and
+    ``sender_age_order`` when they are missing and their inputs are present.
+    """
+    out = df
+    cols = set(out.columns)
+    if "amount_inr" not in cols:
+        amount = next((c for c in out.columns if "amount" in c.lower()), None)
+        if amount:
+            out = out.withColumn("amount_inr", F.col(amount))
+    if "is_success" not in cols and "transaction_status" in cols:
+        out = out.withColumn("is_success", flags.is_success(F.col("transaction_status")))
+    if "is_same_bank" not in cols and {"sender_bank", "receiver_bank"} <= cols:
+        out = out.withColumn("is_same_bank", flags.is_same_bank(F.col("sender_bank"), F.col("receiver_bank")))
+    if "month_num" not in cols:
+        if "timestamp" in cols:
+            ts = F.col("timestamp")
+            parsed = ts if dict(out.dtypes)["timestamp"].startswith("timestamp") else calendar.parse_event_time(ts)
+            out = out.withColumn("month_num", calendar.month_number(parsed))
+        elif "month" in cols:
+            out = out.withColumn("month_num", calendar.month_num_from_name(F.col("month")))
+    if "sender_age_order" not in cols and "sender_age_group" in cols:
+        out = out.withColumn("sender_age_order", flags.age_order(F.col("sender_age_group")))
+    return out

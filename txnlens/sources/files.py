@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -57,3 +58,28 @@ def write_table(df: DataFrame, path: str, name: str | None = None, partition_by:
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a headered CSV folder, replacing older output."""
     df.write.mode("overwrite").option("header", True).csv(path)
+
+
+def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Create or replace catalog table ``name`` with ``df`` (stored at ``path`` when given) and return a reader."""
+    writer = df.write.mode("overwrite").format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def pick_column_like(df: DataFrame, fragment: str) -> str:
+    """Name of the first column whose name contains ``fragment`` (case-insensitive); KeyError if none."""
+    for name in df.columns:
+        if fragment.lower() in name.lower():
+            return name
+    raise KeyError(f"no column like {fragment!r} in {df.columns}")
+
+
+def cached(df: DataFrame) -> DataFrame:
+    """Keep ``df`` in executor memory (spilling to disk) for frames that many aggregations reuse.
+
+    Call ``unpersist()`` when done; a lost executor only recomputes its own partitions.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

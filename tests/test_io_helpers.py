@@ -38,3 +38,15 @@ def test_backfill_adds_only_missing_columns(spark):
     assert [r["amount_inr"] for r in rows] == [120, None]
     assert [r["month_num"] for r in rows] == [3, None]
     assert [r["is_same_bank"] for r in rows][0] == 1
+
+
+def test_select_existing_and_ordinal_position(spark):
+    from pyspark.sql import functions as F
+
+    from txnlens.functions.flags import ordinal_position
+    from txnlens.sources.files import select_existing
+
+    df = spark.createDataFrame([("Android", 1), ("iOS", 2), ("Web", 3), (None, 4)], "device_type string, n int")
+    assert select_existing(df, ["n", "missing", "device_type"]).columns == ["n", "device_type"]
+    got = [r[0] for r in df.select(ordinal_position(F.col("device_type"), ["Android", "iOS", "Web"])).collect()]
+    assert got == [0, 1, 2, 0]

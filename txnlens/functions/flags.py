@@ -77,3 +77,9 @@ def safe_ratio_pct(num: Column, den: Column) -> Column:
 def rate_pct(num: Column, den: Column) -> Column:
     """Unrounded ``100 * num / den`` as double, null when den is 0 or null."""
     return F.when(den != 0, F.lit(100.0) * num / den)
+
+
+def ordinal_position(value: Column, options: list[str], default: int = 0) -> Column:
+    """Position (0-based) of ``value`` in ``options``; values not listed (and null) give ``default``."""
+    lookup = F.create_map(*[x for i, o in enumerate(options) for x in (F.lit(o), F.lit(i))])
+    return F.coalesce(lookup[value], F.lit(default))

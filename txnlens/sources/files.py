@@ -83,3 +83,9 @@ def cached(df: DataFrame) -> DataFrame:
     Call ``unpersist()`` when done; a lost executor only recomputes its own partitions.
     """
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def select_existing(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Keep the listed columns that ``df`` has, in the listed order; others are skipped."""
+    present = set(df.columns)
+    return df.select(*[c for c in columns if c in present])

@@ -22,7 +22,7 @@ SPACE = "▁"
 NEVER = np.iinfo(np.int32).max
 PIECE = sentencepiece_model_pb2.ModelProto.SentencePiece
 #: Texts of one round of merging; more share more words.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)

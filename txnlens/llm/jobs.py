@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlens.llm import personal_data, pieces, quality_rules
+from txnlens.llm import decontaminate, html_text, near_duplicates, personal_data, pieces, quality_model, quality_rules, substrings
+from txnlens.llm import languages as language_model
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +46,47 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [count(kind) for kind in personal_data.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.listed(base), 256).alias("base_sha256"),
                         personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def _is_fold(parts: int, fold: int) -> Column:
+    """Whether a document belongs to one of ``parts`` folds, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == fold
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language, having learned from three quarters of the documents."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = _is_fold(4, 2)
+    model = language_model.fit_languages(docs.where(~held_out))
+    found = language_model.identify_languages(docs, model)
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, one row per pair."""
+    return decontaminate.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality, having learned from two thirds of the labels."""
+    docs, held_out = _table(spark, data_dir, "documents"), _is_fold(3, 1)
+    model = quality_model.fit_quality(docs, _table(spark, data_dir, "labels").where(~held_out))
+    scored = quality_model.score_quality(docs, model)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, and its length."""
+    texts = html_text.extract_text(_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove repeated passages from every document: what went, and a digest of what stays."""
+    cut = substrings.remove_repeats(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their three-word shingles."""
+    return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"), shingle_words=3, similarity=0.85)

@@ -1,3 +1,57 @@
-"""The text preparation pipeline: filter, deduplicate, decontaminate, mask and tokenise documents."""
+"""The text preparation pipeline: filter, deduplicate, decontaminate, mask and tokenise documents.
 
-STAGES: list = []
+Each stage takes (spark, docs, data_dir) and returns a table. All but the last return documents with
+the columns they came with; the last returns their tokens.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from txnlens.llm import decontaminate, near_duplicates, personal_data, pieces, quality_rules
+from txnlens.llm.jobs import default_model_file
+from txnlens.session import work_dir
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that the quality rules reject."""
+    return quality_rules.keep_good(docs)
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return near_duplicates.keep_one_of_each(docs)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that contain a benchmark item."""
+    return decontaminate.drop_leaking(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Replace personal data in the texts by its kind."""
+    return personal_data.mask_documents(docs)
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Encode the texts, and decode them again as proof that nothing is lost."""
+    return pieces.tokenize(docs, default_model_file())
+
+
+STAGES = [
+    ("quality_rules", keep_good_documents),
+    ("near_duplicates", keep_one_of_each),
+    ("decontamination", drop_benchmark_leaks),
+    ("personal_data", mask_personal_data),
+    ("tokens", tokenize),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to ``<data_dir>/documents.parquet``; each result is written before the next stage reads it."""
+    folder = work_dir(spark, "corpus_pipeline")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    for name, stage in STAGES:
+        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
+    return docs

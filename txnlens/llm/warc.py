@@ -67,9 +67,10 @@ def _measure_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
     def finish() -> None:
         nonlocal offset
-        if held.strip():
-            size = len(VERSION) + len(held) + len(END)
-            rows.append((archive, offset, size, _header(held, b"warc-record-id"), _header(held, b"warc-target-uri"), sha256(held).digest()))
+        record = held.removesuffix(END.encode()) if len(held) != _length(held) else held  # the archive's last one has its line ends
+        if record:
+            size = len(VERSION) + len(record) + len(END)
+            rows.append((archive, offset, size, _header(record, b"warc-record-id"), _header(record, b"warc-target-uri"), sha256(record).digest()))
             offset += size
     for batch in batches:
         data, bounds = flat_text(batch["value"])

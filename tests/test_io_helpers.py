@@ -5,9 +5,11 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql.types import StructType
 
 from txnlens.operators.clean import backfill_columns
-from txnlens.sources.files import cached, pick_column_like, replace_table
+from txnlens.functions.text import normalize_columns
+from txnlens.sources.files import cached, pick_column_like, replace_table, scan_csv, scan_first_existing
 
 
 def test_replace_table_overwrites(spark):
@@ -50,3 +52,17 @@ def test_select_existing_and_ordinal_position(spark):
     assert select_existing(df, ["n", "missing", "device_type"]).columns == ["n", "device_type"]
     got = [r[0] for r in df.select(ordinal_position(F.col("device_type"), ["Android", "iOS", "Web"])).collect()]
     assert got == [0, 1, 2, 0]
+
+
+def test_csv_columns_go_by_header_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Sender Bank,Amount (INR)\nSBI,120\nHDFC,many\n")
+    schema = StructType.fromDDL("amount_inr bigint, sender_bank string, missing int")
+    rows = scan_csv(spark, str(tmp_path / "a.csv"), schema).collect()
+    assert [tuple(r) for r in rows] == [(120, "SBI", None), (None, "HDFC", None)]
+    first = scan_first_existing(spark, [str(tmp_path / "none.csv"), str(tmp_path / "a.csv")], "csv")
+    assert first.count() == 3
+
+
+def test_header_names_that_collide_are_an_error(spark):
+    with pytest.raises(ValueError):
+        normalize_columns(spark.createDataFrame([(1, 2)], "`Amount (INR)` int, amount_inr int"))

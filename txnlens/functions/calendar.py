@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from txnlens.schema import MONTHS, WEEKDAYS
 
-EVENT_TIME_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+EVENT_TIME_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_event_time(text: Column) -> Column:

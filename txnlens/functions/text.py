@@ -32,8 +32,3 @@ def normalize_columns(df):
             raise ValueError(f"columns {seen[norm]!r} and {raw!r} both normalise to {norm!r}")
         seen[norm] = raw
     return df.toDF(*names)
-
-
-def pretty_feature_name(feature: Column) -> Column:
-    """``sender_bank_enc`` -> ``Sender Bank``: drop ``_enc``, underscores to spaces, capitalise words."""
-    return F.initcap(F.replace(F.replace(feature, F.lit("_enc"), F.lit("")), F.lit("_"), F.lit(" ")))

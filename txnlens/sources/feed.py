@@ -2,15 +2,8 @@
 
 Every file's first line is its header; fields are matched by normalised name, not by
 position, because partners order and spell columns differently.  Everything is plain
-DataFrame work on the JVM:
-
-* a line is tokenised with one regular expression that honours ``"`` quoting (a field is
-  either a quoted run with ``""`` escapes or a run without commas, each followed by a
-  comma once the line gets a trailing one);
-* headers are joined to their file's lines with an equi-join on the file name (one header
-  row per file; adaptive execution splits a very large file's partition);
-* "identical to the previous line" is an equi-join of each line to line ``n - 1`` of the
-  same file, so a long file is not funnelled through one window partition.
+DataFrame work on the JVM: lines are dealt by file once (a file holds a few thousand), and
+windows over the file give each line its header and the line before it.
 
 A line gets the first applicable reason of: header_collision (its file's header has two
 names that normalise alike), field_count, bad_amount, repeat.  Lines without a reason are
@@ -19,7 +12,7 @@ loaded; blank lines are skipped and never reported.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlens.functions.calendar import parse_event_time
@@ -46,15 +39,18 @@ FEED_COLUMNS = [
     ("is_weekend", "int"),
 ]
 
-REASONS = ["header_collision", "field_count", "bad_amount", "repeat"]
-
-_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
-_AMOUNT = r"^-?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)$"
+#: Stands between fields while a line is taken apart; partner files are text without it.
+_BETWEEN = "\u0001"
+_AMOUNT = r"^-?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)\z"
 
 
 def split_csv_line(line: Column) -> Column:
-    """Raw fields of one CSV line (quotes still on); ``a,"1,200",`` gives ``[a, "1,200", ""]``."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    """Raw fields of one CSV line (quotes still on); ``a,"1,200",`` gives ``[a, "1,200", ""]``.
+
+    Every second piece between quote signs is quoted, so only commas in the others part fields.
+    """
+    pieces = F.transform(F.split(line, '"'), lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit(_BETWEEN))).otherwise(piece))
+    return F.split(F.array_join(pieces, '"'), _BETWEEN)
 
 
 def unquote(field: Column) -> Column:
@@ -68,52 +64,44 @@ def _is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: normalised header names and whether two of them collide."""
-    names = F.transform(split_csv_line(F.col("line")), lambda f: normalize_name_col(unquote(f)))
-    return lines.where(F.col("line_no") == 1).select(
-        "source_file",
-        names.alias("_names"),
-        (F.size(F.array_distinct(names)) < F.size(names)).alias("_collision"),
-    )
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every non-blank data line with its fields mapped by header name and its quarantine reason (null = good)."""
-    data = lines.where((F.col("line_no") > 1) & ~_is_blank(F.col("line")))
-    previous = lines.select(
-        "source_file", (F.col("line_no") + 1).alias("line_no"), F.col("line").alias("_previous")
-    )
-    fields = F.transform(split_csv_line(F.col("line")), unquote)
-    joined = (
-        data.join(file_headers(lines), "source_file")
-        .join(previous, ["source_file", "line_no"], "left")
-        .withColumn("_fields", fields)
+    """Every non-blank data line with its fields mapped by header name and its quarantine reason (null = good).
+
+    Lines of a file without a header line are left out.
+    """
+    file = Window.partitionBy("source_file")
+    before = file.orderBy("line_no").rangeBetween(-1, -1)
+    header = F.min(F.when(F.col("line_no") == 1, F.col("line"))).over(file)
+    data = (
+        lines.select("source_file", "line_no", "line", header.alias("_header"), F.collect_set("line").over(before).alias("_before"))
+        .where((F.col("line_no") > 1) & ~_is_blank(F.col("line")) & F.col("_header").isNotNull())
+        .withColumn("_names", F.transform(split_csv_line(F.col("_header")), lambda f: normalize_name_col(unquote(f))))
+        .withColumn("_fields", F.transform(split_csv_line(F.col("line")), unquote))
+        .withColumn("_collision", F.size(F.array_distinct("_names")) < F.size("_names"))
     )
     well_formed = ~F.col("_collision") & (F.size("_fields") == F.size("_names"))
-    record = F.when(well_formed, F.map_from_arrays(F.col("_names"), F.col("_fields")))
-    with_record = joined.withColumn("_rec", record)
+    with_record = data.withColumn("_rec", F.when(well_formed, F.map_from_arrays(F.col("_names"), F.col("_fields"))))
 
     def field(name: str) -> Column:
         value = F.col("_rec")[name]
         return F.when(value != "", value)
 
     amount_text = field("amount_inr")
-    amount_null = amount_text.isNull() | (F.lower(F.trim(amount_text)) == "nan")
-    amount_ok = amount_null | amount_text.rlike(_AMOUNT)
+    amount = F.replace(amount_text, F.lit(","), F.lit("")).try_cast("bigint")
+    amount_null = amount_text.isNull() | (amount_text == "NaN")
+    amount_ok = amount_null | (amount_text.rlike(_AMOUNT) & amount.isNotNull())
     reason = (
         F.when(F.col("_collision"), F.lit("header_collision"))
         .when(F.size("_fields") != F.size("_names"), F.lit("field_count"))
         .when(~amount_ok, F.lit("bad_amount"))
-        .when(F.col("line") == F.col("_previous"), F.lit("repeat"))
+        .when(F.array_contains("_before", F.col("line")), F.lit("repeat"))
     )
     typed = []
     for name, kind in FEED_COLUMNS:
         if name == "timestamp":
             typed.append(parse_event_time(field(name)).alias(name))
         elif name == "amount_inr":
-            digits = F.replace(amount_text, F.lit(","), F.lit(""))
-            typed.append(F.when(~amount_null, digits.try_cast("bigint")).alias(name))
+            typed.append(F.when(~amount_null, amount).alias(name))
         elif kind == "int":
             typed.append(field(name).try_cast("int").alias(name))
         else:

@@ -6,6 +6,7 @@ import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnlens.functions.text import normalize_columns
@@ -16,15 +17,16 @@ log = logging.getLogger(__name__)
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, normalize: bool = True) -> DataFrame:
     """Read a headered CSV file or folder.
 
-    With a schema, columns are taken by position from the declared schema and malformed
-    fields become null (permissive mode); without one, every column is text (no inference
-    pass over the data) and delivered headers are normalised.
+    Delivered headers are normalised. With a schema, its columns are taken by normalised name in
+    whatever order the file has them; a column the file lacks and a value that doesn't parse are
+    null. Without one, every column is text (no inference pass over the data).
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    df = reader.csv(path)
-    return normalize_columns(df) if normalize else df
+    df = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    if schema is None:
+        return normalize_columns(df) if normalize else df
+    df = normalize_columns(df)
+    present = set(df.columns)
+    return df.select(*[(F.col(f"`{f.name}`") if f.name in present else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema])
 
 
 def scan_first_existing(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> DataFrame:

@@ -21,19 +21,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
-
-
-def read_txn_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "txn_raw")
-
-
-def read_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "fraud_scores")
-
-
-def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_lines")
-
-
-def read_dash_filters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "dash_filters")

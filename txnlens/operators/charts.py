@@ -313,15 +313,12 @@ def pivot_age_category_amount(tx: DataFrame) -> DataFrame:
         .groupBy("sender_age_group", "merchant_category")
         .agg(F.avg(_amount()).alias("mean_amount"))
     )
-    categories = cells.select("merchant_category").distinct()
-    grid = categories.select(
-        "merchant_category",
-        F.explode(F.array(*[F.lit(a) for a in AGE_GROUPS])).alias("sender_age_group"),
-    )
+    by_category = cells.groupBy("merchant_category").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("sender_age_group").isNotNull(), F.struct("sender_age_group", "mean_amount")))).alias("_means"))
+    grid = by_category.select("merchant_category", "_means", F.explode(F.array(*[F.lit(a) for a in AGE_GROUPS])).alias("sender_age_group"))
     return (
         grid.join(ages, "sender_age_group")
-        .join(cells, ["sender_age_group", "merchant_category"], "left")
-        .select("age_order", "sender_age_group", "merchant_category", "mean_amount")
+        .select("age_order", "sender_age_group", "merchant_category", F.col("_means")[F.col("sender_age_group")].alias("mean_amount"))
         .orderBy("age_order", "merchant_category")
     )
 
@@ -427,14 +424,8 @@ def dashboard_filter_options(tx: DataFrame) -> DataFrame:
     """Filter-menu choices: per dimension the sentinel at position 0, then the distinct non-null
     delivered values in code-point order."""
     spark = tx.sparkSession
-    parts = []
-    for dim, _ in FILTER_DIMENSIONS:
-        parts.append(
-            tx.where(F.col(dim).isNotNull()).select(F.lit(dim).alias("dimension"), F.col(dim).alias("option")).distinct()
-        )
-    values = parts[0]
-    for p in parts[1:]:
-        values = values.unionByName(p)
+    choices = F.array(*[F.struct(F.lit(dim).alias("dimension"), F.col(dim).alias("option")) for dim, _ in FILTER_DIMENSIONS])
+    values = tx.select(F.inline(choices)).where(F.col("option").isNotNull()).distinct()
     numbered = values.withColumn(
         "position", F.row_number().over(Window.partitionBy("dimension").orderBy("option")).cast("int")
     )

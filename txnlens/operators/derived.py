@@ -84,38 +84,26 @@ def payee_concentration(tx: DataFrame, k: int = 20) -> DataFrame:
     ).orderBy("rank")
 
 
-def _peak_rows(counts: DataFrame, dimension: str, key: Column, count_col: str, kinds: list[tuple[str, bool]]) -> DataFrame:
-    """For each (kind, descending?) the value with the extreme count, ties to the smallest key."""
-    out = None
-    for kind, descending in kinds:
-        order = F.col(count_col).desc() if descending else F.col(count_col).asc()
-        best = counts.withColumn("_r", F.row_number().over(Window.orderBy(order, key))).where(F.col("_r") == 1)
-        part = best.select(
-            F.lit(dimension).alias("dimension"),
-            F.lit(kind).alias("kind"),
-            F.col("_value").cast("string").alias("value"),
-            F.col(count_col).alias("row_count"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def peaks_and_troughs(tx: DataFrame) -> DataFrame:
-    """Busiest and quietest month, weekday and hour, plus the hour with the most fraud rows."""
-    parts = []
-    for dimension, column in (("month", "month"), ("day_of_week", "day_of_week"), ("hour_of_day", "hour_of_day")):
-        counts = (
-            tx.where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("_value"))
-            .agg(_count().alias("n"), F.count_if(F.col("fraud_flag") == 1).alias("fraud_n"))
-        )
-        parts.append(_peak_rows(counts, dimension, F.col("_value"), "n", [("peak", True), ("trough", False)]))
-        if dimension == "hour_of_day":
-            parts.append(_peak_rows(counts, dimension, F.col("_value"), "fraud_n", [("fraud_peak", True)]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("dimension", "kind")
+    """Busiest and quietest month, weekday and hour, plus the hour with the most fraud rows.
+
+    Ties go to the smallest value. One pass counts the values of all three dimensions.
+    """
+    dimensions = ("month", "day_of_week", "hour_of_day")
+    value = [F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"), (F.col(d) if d == "hour_of_day" else F.lit(None)).cast("int").alias("number"))
+             for d in dimensions]
+    counts = (
+        tx.select("fraud_flag", F.explode(F.array(*value)).alias("v")).where(F.col("v.value").isNotNull())
+        .groupBy("v.dimension", "v.value", "v.number").agg(_count().alias("n"), F.count_if(F.col("fraud_flag") == 1).alias("fraud_n"))
+    )
+    by_dimension = Window.partitionBy("dimension")
+    kinds = [("peak", F.col("n"), F.col("n").desc()), ("trough", F.col("n"), F.col("n").asc()), ("fraud_peak", F.col("fraud_n"), F.col("fraud_n").desc())]
+    placed = counts.select("*", *[F.row_number().over(by_dimension.orderBy(order, "number", "value")).alias(kind) for kind, _, order in kinds])
+    found = F.explode(F.array(*[F.when(F.col(kind) == 1, F.struct(F.lit(kind).alias("kind"), shown.alias("row_count"))) for kind, shown, _ in kinds]))
+    return (
+        placed.select("dimension", "value", found.alias("f")).where("f is not null and (f.kind <> 'fraud_peak' or dimension = 'hour_of_day')")
+        .select("dimension", "f.kind", "value", "f.row_count").orderBy("dimension", "kind")
+    )
 
 
 def value_segment_lift(tx: DataFrame) -> DataFrame:
@@ -194,16 +182,15 @@ def monthly_volume_deviation(tx: DataFrame) -> DataFrame:
 
 def category_ratio_to_platform(tx: DataFrame) -> DataFrame:
     """Average ticket per category (null category included) as a multiple of the platform average."""
-    platform_avg = tx.agg(F.avg(_amount())).scalar()
+    totals = tx.groupBy("merchant_category").agg(F.sum(_amount()).alias("_value"), F.count(_amount()).alias("_n"))
+    everything = Window.partitionBy()  # over a handful of categories
+
+    def mean(value: Column, n: Column) -> Column:
+        return F.when(n > 0, value / n)
     return (
-        tx.groupBy("merchant_category")
-        .agg(F.avg(_amount()).alias("avg_amount"))
-        .select(
-            "merchant_category",
-            "avg_amount",
-            platform_avg.alias("platform_avg"),
-            F.when(platform_avg != 0, F.col("avg_amount") / platform_avg).alias("ratio"),
-        )
+        totals.withColumn("avg_amount", mean(F.col("_value"), F.col("_n")))
+        .withColumn("platform_avg", mean(F.sum("_value").over(everything), F.sum("_n").over(everything)))
+        .select("merchant_category", "avg_amount", "platform_avg", F.when(F.col("platform_avg") != 0, F.col("avg_amount") / F.col("platform_avg")).alias("ratio"))
         .orderBy(F.col("merchant_category").asc_nulls_last())
     )
 

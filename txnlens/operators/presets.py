@@ -83,7 +83,7 @@ def preset_kpis(matched: DataFrame, presets: DataFrame) -> DataFrame:
         "total_value",
         F.when(F.col("_amounts") > 0, F.col("total_value") / F.col("_amounts")).alias("avg_amount"),
         flags.rate_pct(F.col("_ok"), rows).alias("success_pct"),
-        "fraud_cases",
+        F.coalesce("fraud_cases", F.lit(0)).alias("fraud_cases"),
         flags.rate_pct(F.col("fraud_cases"), rows).alias("fraud_pct"),
     ).orderBy("preset_id")
 
@@ -166,3 +166,51 @@ def preset_state_category_rollup(matched: DataFrame, presets: DataFrame) -> Data
         F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("count"),
     )
     return levels.unionByName(level0).orderBy("preset_id", "level", "sender_state", "merchant_category")
+
+
+def filter_transactions(tx: DataFrame, months: list[str] | None = None, **values: str) -> DataFrame:
+    """The transactions that a dashboard filter keeps, for any chart operator.
+
+    ``months`` are full month names; none or an empty list keep all. ``values`` may hold
+    sender_state, sender_bank, transaction_type and sender_age_group, each a value to match exactly
+    or the dimension's ``All ...`` choice.
+    """
+    sentinels = dict(FILTER_DIMENSIONS)
+    if months:
+        tx = tx.where(F.col("month").isin(months))
+    for name, value in values.items():
+        if value != sentinels[name]:
+            tx = tx.where(F.col(name) == value)
+    return tx
+
+
+#: Chart frames of the dashboard tabs by their group keys.
+FRAMES = {
+    "hour": ["hour_of_day"], "type": ["transaction_type"], "weekday": ["day_of_week"], "state": ["sender_state"],
+    "category": ["merchant_category"], "age": ["sender_age_group"], "bucket": ["amount_bucket"], "daytype": ["is_weekend"],
+    "network": ["network_type"], "device_network": ["device_type", "network_type"], "age_category": ["sender_age_group", "merchant_category"],
+    "bank_device": ["sender_bank", "device_type"], "corridor": ["sender_bank", "receiver_bank"],
+}
+
+
+def frame_grain(tx: DataFrame) -> DataFrame:
+    """Additive measures per chart frame, its keys and the filter dimensions; one scan for all frames."""
+    keys = [F.struct(F.lit(name).alias("frame"), F.col(own[0]).cast("string").alias("key_1"),
+                     (F.col(own[1]) if len(own) > 1 else F.lit(None)).cast("string").alias("key_2"),
+                     F.lit(len(own)).alias("_n_keys")) for name, own in FRAMES.items()]
+    dims = [dim for dim, _ in FILTER_DIMENSIONS]
+    return (
+        tx.select("month", *dims, "amount_inr", "fraud_flag", F.explode(F.array(*keys)).alias("k")).select("*", "k.*")
+        .where(F.col("key_1").isNotNull() & (F.col("key_2").isNotNull() | (F.col("_n_keys") == 1)))
+        .groupBy("month", *dims, "frame", "key_1", "key_2")
+        .agg(F.count("*").alias("rows"), F.sum("amount_inr").alias("value"), F.count("amount_inr").alias("amounts"), F.sum("fraud_flag").alias("fraud"))
+    )
+
+
+def preset_dashboard_frames(matched: DataFrame) -> DataFrame:
+    """Count, value, mean amount and fraud per preset, chart frame and group; ``matched`` comes from :func:`frame_grain`."""
+    totals = matched.groupBy("preset_id", "frame", "key_1", "key_2").agg(
+        F.sum("rows").alias("count"), F.coalesce(F.sum("value"), F.lit(0)).cast("long").alias("value"),
+        F.sum("amounts").alias("_amounts"), F.coalesce(F.sum("fraud"), F.lit(0)).cast("long").alias("fraud"))
+    return totals.select("preset_id", "frame", "key_1", "key_2", "count", "value", F.when(F.col("_amounts") > 0, F.col("value") / F.col("_amounts")).alias("avg_amount"),
+                         "fraud", flags.rate_pct(F.col("fraud"), F.col("count")).alias("fraud_rate"))

@@ -206,6 +206,19 @@ def bank_failure(tx: DataFrame) -> DataFrame:
     )
 
 
+def bank_corridor_failure_matrix(tx: DataFrame) -> DataFrame:
+    """Failures and failure rate for every pair of sending and receiving bank, in that direction."""
+    return (
+        tx.groupBy("sender_bank", "receiver_bank")
+        .agg(
+            _count().alias("transaction_count"),
+            F.sum(flags.is_failed(F.col("transaction_status"))).cast("long").alias("failed_transactions"),
+        )
+        .withColumn("failure_rate", pct_half_up(F.col("failed_transactions"), F.col("transaction_count"), 2))
+        .orderBy(F.col("sender_bank").asc_nulls_last(), F.col("receiver_bank").asc_nulls_last())
+    )
+
+
 def device_network_failure(tx: DataFrame) -> DataFrame:
     """Failure rate (3 decimals) for every device and network combination present."""
     return (

@@ -46,6 +46,12 @@ def preset_state_category_rollup(spark: SparkSession, data_dir: str) -> DataFram
     return p.preset_state_category_rollup(matched, filters)
 
 
+def preset_dashboard_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The other chart frames of the dashboard's tabs, for every saved preset."""
+    filters = read_table(spark, data_dir, "dash_filters")
+    return p.preset_dashboard_frames(p.match_presets(p.frame_grain(transactions(spark, data_dir)), filters))
+
+
 def export_dashboard_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the five per-preset dashboard frames as tables and return (table_name, row_count).
 

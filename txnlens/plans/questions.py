@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlens.operators import questions as q
+from txnlens.operators import velocity
 from txnlens.plans.common import transactions
 
 
@@ -86,3 +87,11 @@ def amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_dependence_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.bank_dependence_top10(transactions(spark, data_dir))
+
+
+def bank_corridor_failure_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return q.bank_corridor_failure_matrix(transactions(spark, data_dir))
+
+
+def payer_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return velocity.payer_velocity(transactions(spark, data_dir))

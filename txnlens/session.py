@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -38,8 +39,9 @@ def build_session(master: str | None = None, app_name: str = "txnlens", shuffle_
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local run), a private folder is created and registered
-    as the checkpoint folder, so that later calls and ``DataFrame.checkpoint`` agree.
+    When a local session names none, a private folder is created and registered as the
+    checkpoint folder, so that later calls and ``DataFrame.checkpoint`` agree. On a cluster
+    such a folder would exist on one machine only, so there the setting is required.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -47,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="txnlens-ckpt-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root

@@ -19,8 +19,8 @@ def test_copies_and_new_values_count_but_not_inconsistent_ones(spark):
     changed = ITEM.replace("9", "11").replace("60", "80").replace("45", "52").replace("Boston", "Lyon").replace("Albany", "Paris")
     mixed_up = ITEM.replace("leaves Albany at 9", "leaves Albany at 10").replace("60", "45")
     texts = [FILLER * 3 + ITEM + FILLER, FILLER + changed.upper().lower().replace("lyon", "Lyon").replace("paris", "Paris"), FILLER + mixed_up,
-             FILLER * 5, " ".join(ITEM.split()[:10]), None, ""]
-    assert _leaks(spark, texts) == {(0, 7), (1, 7)}
+             FILLER * 5, " ".join(ITEM.split()[:10]), None, "", (FILLER + ITEM).upper()]
+    assert _leaks(spark, texts) == {(0, 7), (1, 7), (7, 7)}
 
 
 def test_odd_tables(spark, odd_docs, no_docs):

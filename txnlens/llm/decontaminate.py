@@ -42,7 +42,7 @@ def _token(word: str) -> tuple[str, str, bool, bool]:
     bare = EDGES.sub("", word)
     plain = bare.lower()
     kind = NUMBER if NUMBERS.fullmatch(plain) else UNIT if plain in UNITS else ""
-    return plain, kind, bare[:1].isupper() and not kind, word.rstrip("\"')]}»”’")[-1:] in ".?!:;|"
+    return plain, kind, bare[:1].isupper() and bare[1:].islower() and not kind, word.rstrip("\"')]}»”’")[-1:] in ".?!:;|"
 
 
 def _numbers_of(tokens: list[str]) -> np.ndarray:
@@ -60,7 +60,7 @@ class Templates:
 
 
 def templates(column: pa.Array) -> Templates:
-    """Canonical tokens of each text; a word in capitals within a sentence is taken for a name."""
+    """Canonical tokens of each text; a capitalised word within a sentence is taken for a name."""
     data, offsets = flat_text(column)
     inside = ~np.isin(data, [9, 10, 11, 12, 13, 32])
     edge = np.zeros(len(data) + 1, bool)

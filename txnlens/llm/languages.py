@@ -19,9 +19,11 @@ from txnlens.llm.batches import flat_text, pieces
 BUCKETS = 1 << 15
 #: What a change of language between two words must gain, in log likelihood.
 SWITCH_PENALTY = 12.0
-#: A script counts as one of a language if it has this share of the language's letters.
+#: A script counts as one of a language if it has this share of the language's words.
 SCRIPT_SHARE = 0.01
 UNKNOWN = "und"
+#: Bytes of text whose letters are held at a time.
+PIECE_BYTES = 1 << 20
 
 #: First code point of each stretch of letters, and its script.
 SCRIPTS = [
@@ -52,10 +54,10 @@ class LanguageModel:
 
 @dataclass(frozen=True)
 class Letters:
-    """The letters of some texts: hashed triple and script of each, and the words they form."""
+    """The letters of some texts as hashed triples, and the words they form: first letter, script, place and text."""
     bucket: np.ndarray
-    script: np.ndarray
     word_start: np.ndarray
+    script: np.ndarray
     #: First and last code point of each word in its text, end exclusive, and its text.
     begin: np.ndarray
     end: np.ndarray
@@ -82,25 +84,26 @@ def split_letters(column: pa.Array) -> Letters:
     at = np.flatnonzero(is_letter)
     begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
     text = np.searchsorted(bounds, begin, side="right") - 1
-    script = SCRIPT_CODES[np.searchsorted(SCRIPT_STARTS, chars[at], side="right") - 1] if (chars > 0x36F).any() else np.full(len(at), SCRIPT_NAMES.index("latin"))
-    return Letters((mixed[at] >> np.uint32(17)).astype(np.int64), script, np.searchsorted(at, begin), begin - bounds[text], end - bounds[text], text)
+    script = SCRIPT_CODES[np.searchsorted(SCRIPT_STARTS, chars[begin], side="right") - 1]
+    return Letters((mixed[at] >> np.uint32(17)).astype(np.int32), np.searchsorted(at, begin), script, begin - bounds[text], end - bounds[text], text)
 
 
 def _count_letters(languages: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per task: how often each bucket, and behind the buckets each script, occurs in a language."""
+    """Per task: how many letters of each bucket, and behind the buckets words of each script, a language has."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = BUCKETS + len(SCRIPT_NAMES)
         total = np.zeros(len(languages) * size, np.int64)
         for batch in batches:
             code = pc.index_in(batch["lang"], pa.array(languages, batch["lang"].type)).to_numpy()
             done = 0
-            for piece in pieces(batch["text"]):
+            for piece in pieces(batch["text"], PIECE_BYTES):
                 own = code[done:done + len(piece)].astype(np.int64)
                 done += len(piece)
                 letters = split_letters(piece)
-                language = np.repeat(own[letters.text], np.diff(np.append(letters.word_start, len(letters.bucket))))
-                for kind in (letters.bucket, BUCKETS + letters.script):
-                    total += np.bincount(language * size + kind, minlength=len(total))
+                language = own[letters.text]
+                total += np.bincount(language * size + BUCKETS + letters.script, minlength=len(total))
+                language = np.repeat(language, np.diff(np.append(letters.word_start, len(letters.bucket))))
+                total += np.bincount(language * size + letters.bucket, minlength=len(total))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["cell", "n"])
     return run
@@ -132,7 +135,7 @@ def word_scores(letters: Letters, model: LanguageModel) -> np.ndarray:
     if not len(letters.word_start):
         return np.zeros((0, len(model.languages)), np.float32)
     scores = np.add.reduceat(model.scores[letters.bucket], letters.word_start, axis=0)
-    fits = model.candidates[letters.script[letters.word_start]]
+    fits = model.candidates[letters.script]
     scores = np.where(fits, scores, np.float32(-1e6))
     scores[~fits.any(axis=1)] = 0
     return scores
@@ -169,12 +172,14 @@ LABELLED = "struct<lang: string, score: double, spans: array<struct<start: int,
 def _label(model: LanguageModel) -> Callable[[pa.Array], pa.Array]:
     def run(column: pa.Array) -> pa.Array:
         n, names = len(column), pa.array([*model.languages, UNKNOWN])
-        read = [split_letters(piece) for piece in pieces(column)]
-        sizes = [len(piece) for piece in pieces(column)]
-        text = np.concatenate([letters.text + before for letters, before in zip(read, np.cumsum([0, *sizes]))])
-        begin, end = (np.concatenate([getattr(letters, side) for letters in read]) for side in ("begin", "end"))
+        words, done = [], 0
+        for piece in pieces(column, PIECE_BYTES):  # of the letters, only the scores of their words stay
+            letters = split_letters(piece)
+            words.append((letters.text + done, letters.begin.astype(np.int32), letters.end.astype(np.int32), word_scores(letters, model)))
+            done += len(piece)
+        text, begin, end, scores = (np.concatenate(x) for x in zip(*words))
         if model.languages:
-            label = best_path(np.concatenate([word_scores(letters, model) for letters in read]), np.bincount(text, minlength=n))
+            label = best_path(scores, np.bincount(text, minlength=n))
         else:
             label = np.zeros(len(text), np.int64)
         width = max(1, len(model.languages))

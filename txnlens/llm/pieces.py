@@ -23,6 +23,8 @@ NEVER = np.iinfo(np.int32).max
 PIECE = sentencepiece_model_pb2.ModelProto.SentencePiece
 #: Texts of one round of merging; more share more words.
 BATCH_BYTES = 6 << 20
+#: Ids that are decoded together, a little more if a text has more.
+BATCH_IDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -242,7 +244,9 @@ def encode(text: str, vocabulary: Vocabulary) -> Column:
 def decode(ids: str, vocabulary: Vocabulary) -> Column:
     """Text of a column of id arrays."""
     def run(column: pa.Array) -> pa.Array:
-        return decode_ids(column, vocabulary)
+        ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy())
+        cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, BATCH_IDS))).tolist()
+        return pa.concat_arrays([decode_ids(column.slice(a, b - a), vocabulary) for a, b in zip([0, *cuts], [*cuts, len(column)])])
     return F.arrow_udf(run, "string")(ids)
 
 

@@ -28,6 +28,17 @@ def test_blocks_that_a_site_repeats_go(spark):
     assert texts[12] == "Read our other stories Story 0 is new Same end"
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<body><div>Only one story, stored many times</div></body>"
+    assert set(_texts(spark, [("http://site/1", page)] * 15).values()) == {"Only one story, stored many times"}
+
+
+def test_a_section_of_a_large_site_has_its_own_template(spark):
+    pages = [(f"http://site/{i}", f"<body>{'<div>Section menu</div>' * (i < 12)}<div>Story {i}</div></body>") for i in range(100)]
+    texts = _texts(spark, pages)
+    assert (texts[3], texts[50]) == ("Story 3", "Story 50")
+
+
 def test_odd_pages(spark):
     pages = [(None, None), ("x", ""), (None, "plain"), ("http://a", "<p"), ("http://a", "</div></p>text<b"), ("http://a", "<script>never ends"),
              ("http://a", "<div>" * 3000 + "deep"), ("http://a", "<p>" + "long " * 100_000)]

@@ -11,9 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A subtree is part of a site's template if it stands on so many of its pages, and on this share.
+#: A subtree is part of a site's template if it stands on so many of its pages with different texts.
 TEMPLATE_PAGES = 10
-TEMPLATE_SHARE = 0.3
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^"'>]*(?:(?:"[^"]*"|'[^']*')[^"'>]*)*)>""", re.S)
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden)(?=[\s=/]|$)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
@@ -146,26 +145,23 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     If a page marks its article, only that counts, else its whole body. Menus, headers, footers,
     sidebars, notices, adverts, forms, scripts and reader comments go by element, class, id or role.
-    Then every container that stands on at least TEMPLATE_PAGES pages of its host and on
-    TEMPLATE_SHARE of them goes as part of the site's template; running text alone never does.
-    White space inside a block becomes one space and blocks are joined by one.
+    Then every container that stands on at least TEMPLATE_PAGES pages of its host goes as part of the
+    site's template; running text alone never does. Pages of a host with the same text count as one,
+    so that copies of a page don't make its text a template.
 
     A null or empty page has an empty text. A page without a host has no template. Repeated rows
-    stay; they count once per row towards the template. Other columns are not read.
+    stay. Other columns are not read.
     """
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    read = pages.select("page_id", "url", F.when(host != "", host).alias("host"), F.arrow_udf(_blocks, BLOCKS)("html").alias("blocks"))
+    read = pages.select("page_id", "url", F.when(host != "", F.xxhash64(host)).alias("site"), F.arrow_udf(_blocks, BLOCKS)("html").alias("blocks"))
+    read = read.withColumn("page", F.xxhash64(F.array_join("blocks.text", " ")))
 
-    # a page adds 1 to its host under 0, and 1 under each different container
-    seen = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["inside"])))
-    counts = (read.where("host is not null").select("host", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), seen)).alias("part"))
-              .groupBy("host", "part").agg(F.count("*").alias("n")))
-    common = counts.where(F.col("part").isNotNull() & (F.col("n") >= TEMPLATE_PAGES))
-    total = counts.where("part is null").select("host", F.col("n").alias("pages"))
-    templates = (common.join(total, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
-                 .groupBy("host").agg(F.collect_list("part").alias("template")))
+    # a large site can have many template parts, so each page gets only its own
+    parts = read.where("site is not null").select("site", "page", F.explode(F.array_distinct(F.flatten("blocks.inside"))).alias("part")).distinct()
+    common = parts.groupBy("site", "part").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES).drop("n")
+    templates = parts.join(common, ["site", "part"]).groupBy("site", "page").agg(F.collect_list("part").alias("template"))
 
     def stays(block: Column) -> Column:
         return F.col("template").isNull() | ~F.arrays_overlap(block["inside"], F.col("template"))
     text = F.array_join(F.transform(F.filter("blocks", stays), lambda b: b["text"]), " ")
-    return read.join(templates, "host", "left").select("page_id", "url", text.alias("text"))
+    return read.join(templates, ["site", "page"], "left").select("page_id", "url", text.alias("text"))

@@ -23,6 +23,14 @@ def test_copies_and_new_values_count_but_not_inconsistent_ones(spark):
     assert _leaks(spark, texts) == {(0, 7), (1, 7), (7, 7)}
 
 
+def test_repeating_templates_match_themselves(spark):
+    mean = "What is the mean of 3, 5, 8, 9, 12, 14, 20, 21, 25"
+    sums = "What is 3 plus 4? "
+    sheet = "".join(f"What is {i} plus {i + 7}? " for i in range(20, 40)) + sums + "What is 5 plus 9?"
+    longer = ITEM.replace("and drives 45", "and then drives 45")
+    assert _leaks(spark, [FILLER + mean, sheet, longer], [(1, mean), (2, sums), (7, ITEM)]) == {(0, 1), (1, 2), (2, 7)}
+
+
 def test_odd_tables(spark, odd_docs, no_docs):
     benchmark = spark.createDataFrame([(1, ITEM), (2, None), (None, ITEM), (3, ""), (4, "too few words")], "item_id bigint, text string")
     assert decontaminate.find_leaks(odd_docs, benchmark).collect() == []

@@ -8,6 +8,7 @@ question and the document, so that a re-parameterised question counts and mere l
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -52,10 +53,16 @@ def _numbers_of(tokens: list[str]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Templates:
-    """Texts as tokens, end to end: template token, plain token (empty where no letter or digit is) and text."""
+    """Texts as tokens, end to end.
+
+    Each has its template token, the same with names as written, and the plain token; whether it is a
+    placeholder, or a capitalised word that opens a sentence and so may be no name; and its text.
+    """
     token: np.ndarray
+    named: np.ndarray
     plain: np.ndarray
     is_slot: np.ndarray
+    is_opening: np.ndarray
     text: np.ndarray
 
 
@@ -80,53 +87,126 @@ def templates(column: pa.Array) -> Templates:
     is_name = name[code] & ~opens
     token = np.where(is_name, _numbers_of([NAME])[0], typed[code])
     keep = ~empty[code]
-    return Templates(token[keep], plain[code][keep], (is_name | slot[code])[keep], text[keep])
+    return Templates(token[keep], typed[code][keep], plain[code][keep], (is_name & ~opens | slot[code])[keep], (is_name & opens)[keep], text[keep])
 
 
 def _windows(tokens: np.ndarray, size: int) -> np.ndarray:
     """A number for each stretch of ``size`` neighbouring tokens."""
     number = np.zeros(max(0, len(tokens) - size + 1), np.uint64)
-    for k in range(size):
-        number = (number ^ tokens[k:len(tokens) - size + 1 + k]) * np.uint64(0x9E3779B97F4A7C15)
+    for k in range(size if len(number) else 0):
+        number = (number ^ tokens[k:len(number) + k]) * np.uint64(0x9E3779B97F4A7C15)
         number ^= number >> np.uint64(32)
     return number
 
 
+def _both_windows(read: Templates | Question, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of template tokens with their positions, and again with names as written, for texts in other capitals."""
+    number, named = _windows(read.token, size), _windows(read.named, size)
+    other = np.flatnonzero(number != named)
+    return np.concatenate([number, named[other]]), np.concatenate([np.arange(len(number)), other])
+
+
 @dataclass(frozen=True)
 class Question:
     item_id: int
     token: np.ndarray
+    named: np.ndarray
     plain: np.ndarray
     is_slot: np.ndarray
+    is_opening: np.ndarray
     size: int
 
 
-def _consistent(question: Question, own: np.ndarray, plain: np.ndarray) -> bool:
-    """Whether placeholder values map one to one between the matched tokens of question and document."""
-    slots = own[question.is_slot[own[:, 0]]]
-    there: dict[int, int] = {}
-    back: dict[int, int] = {}
-    return all(there.setdefault(a, b) == b and back.setdefault(b, a) == a
-               for a, b in zip(question.plain[slots[:, 0]].tolist(), plain[slots[:, 1]].tolist()))
+class _Place:
+    """A stretch of a document laid beside a question: the shifts that belong to it and what its placeholders stand for."""
+
+    def __init__(self, question: Question, plain: np.ndarray) -> None:
+        self.question, self.plain = question, plain
+        self.there: dict[int, int] = {}
+        self.back: dict[int, int] = {}
+        self.parts: list[tuple[int, np.ndarray]] = []
+        self.windows: set[int] = set()
+
+    def _values(self, shift: int, at: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
+        own = np.unique(at[:, None] + np.arange(self.question.size))
+        own = own[wanted[own]]
+        return own, list(zip(self.question.plain[own].tolist(), self.plain[own + shift].tolist()))
+
+    def join(self, shift: int, at: np.ndarray) -> bool:
+        """Add the windows of one shift if they are new and their placeholders map one to one with those here."""
+        if self.windows.issuperset(at.tolist()):
+            return False
+        there, back = {}, {}
+        for a, b in self._values(shift, at, self.question.is_slot)[1]:
+            if self.there.get(a, there.setdefault(a, b)) != b or there[a] != b or self.back.get(b, back.setdefault(b, a)) != a or back[b] != a:
+                return False
+        self.there |= there
+        self.back |= back
+        self.parts.append((shift, at))
+        self.windows.update(at.tolist())
+        return True
+
+    def count(self) -> int:
+        """Windows of the question found here.
+
+        A word that opens a sentence may be a name or not. If it contradicts the names, its windows
+        don't count; if nothing else confirms its change, they only count beside windows without such a word.
+        """
+        there, back, sure, unsure = dict(self.there), dict(self.back), set(), set()
+        read = [(at, *self._values(shift, at, self.question.is_opening)) for shift, at in self.parts]
+        uses = Counter(pair for at, own, values in read for pair in set(zip(own.tolist(), values)))
+        often = Counter(values for _, values in uses)
+        for at, own, values in read:
+            wrong, alone = np.zeros(len(at), bool), np.zeros(len(at), bool)
+            for p, (a, b) in zip(own.tolist(), values):
+                holds = (at <= p) & (p < at + self.question.size)
+                if there.setdefault(a, b) != b or back.setdefault(b, a) != a:
+                    wrong |= holds
+                elif a != b and a not in self.there and often[a, b] == 1:
+                    alone |= holds
+            sure.update(at[~wrong & ~alone].tolist())
+            unsure.update(at[~wrong & alone].tolist())
+        return len(sure | unsure) if sure else 0
 
 
 def _best_match(question: Question, at: np.ndarray, found: np.ndarray, plain: np.ndarray) -> float:
-    """Largest share of the question's windows that one place of the document has in order.
+    """Largest share of the question's windows that one place of the document has in order; 0 if that is no leak.
 
-    ``at`` and ``found`` pair window positions of question and document. Windows whose distance
-    stays about the same belong to one place.
+    ``at`` and ``found`` pair window positions of question and document. Windows at the same distance
+    belong to one place. Those at a neighbouring distance, as after an added word, join it if their
+    placeholders agree.
     """
-    total, best = len(question.token) - question.size + 1, 0.0
-    shift = found - at
-    order = np.lexsort((at, shift))
-    at, found, shift = at[order], found[order], shift[order]
-    for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(shift) > question.size) + 1):
-        share = len(np.unique(at[part])) / total
-        if share >= max(COVERAGE, best):
-            own = np.unique(np.concatenate([np.stack([at[part] + k, found[part] + k], 1) for k in range(question.size)]), axis=0)
-            if _consistent(question, own, plain):
-                best = share
-    return best
+    total = len(question.token) - question.size + 1
+    if len(at) < COVERAGE * total:
+        return 0.0
+    shift, at = np.unique(np.stack([found - at, at], 1), axis=0).T
+    best = 0
+    shifts, starts = np.unique(shift, return_index=True)
+    parts = np.split(at, starts[1:])
+    sizes = np.diff(np.append(starts, len(at)))
+    first = np.searchsorted(shifts, shifts - len(question.token))
+    last = np.searchsorted(shifts, shifts + len(question.token), "right")
+    bounds = np.append(starts, len(at))
+    within = bounds[last] - bounds[first]
+    for seed in np.argsort(-sizes, kind="stable").tolist():
+        least = max(COVERAGE * total, best + 1)
+        if best == total:
+            break
+        if within[seed] < least or len(np.unique(at[bounds[first[seed]]:bounds[last[seed]]])) < least:
+            continue
+        place = _Place(question, plain)
+        if not place.join(int(shifts[seed]), parts[seed]):
+            continue
+        for way in (range(seed + 1, last[seed]), range(seed - 1, first[seed] - 1, -1)):
+            end = shifts[seed]
+            for i in way:
+                if len(place.windows) == total or abs(shifts[i] - end) > question.size:
+                    break
+                if place.join(int(shifts[i]), parts[i]):
+                    end = shifts[i]
+        if len(place.windows) >= least and (count := place.count()) >= least:
+            best = count
+    return best / total
 
 
 LEAKS = "array<struct<item_id: bigint, coverage: double>>"
@@ -136,20 +216,21 @@ def _find(questions: list[Question]) -> Callable[[pa.Array], pa.Array]:
     """For each text, the questions that it contains."""
     tables = {}
     for size in {q.size for q in questions}:
-        own = [(_windows(q.token, size), i) for i, q in enumerate(questions) if q.size == size]
-        number = np.concatenate([w for w, _ in own])
+        own = [(*_both_windows(q, size), i) for i, q in enumerate(questions) if q.size == size]
+        number = np.concatenate([w for w, _, _ in own])
         order = np.argsort(number, kind="stable")
-        tables[size] = (number[order], np.concatenate([np.full(len(w), i) for w, i in own])[order], np.concatenate([np.arange(len(w)) for w, _ in own])[order])
+        tables[size] = (number[order], np.concatenate([np.full(len(w), i) for w, _, i in own])[order], np.concatenate([at for _, at, _ in own])[order])
 
     def match(piece: pa.Array) -> list[list[dict]]:
         read, leaks = templates(piece), [[] for _ in range(len(piece))]
         for size, (number, question, place) in tables.items():
-            window = _windows(read.token, size)
-            lo, hi = np.searchsorted(number, window, "left"), np.searchsorted(number, window, "right")
-            hit = np.flatnonzero((hi > lo) & (read.text[:len(window)] == read.text[size - 1:]))
-            count = (hi - lo)[hit]
-            entry = np.arange(count.sum()) + np.repeat(lo[hit] - np.cumsum(count) + count, count)
-            hit = np.repeat(hit, count)
+            window, start = _both_windows(read, size)
+            lo = np.searchsorted(number, window)
+            known = np.flatnonzero(number[np.minimum(lo, len(number) - 1)] == window)
+            known = known[read.text[start[known]] == read.text[start[known] + size - 1]]
+            lo, count = lo[known], np.searchsorted(number, window[known], "right") - lo[known]
+            entry = np.arange(count.sum()) + np.repeat(lo - np.cumsum(count) + count, count)
+            hit = np.repeat(start[known], count)
             order = np.lexsort((hit, question[entry], read.text[hit]))
             hit, entry = hit[order], entry[order]
             key = read.text[hit] * len(questions) + question[entry]
@@ -168,7 +249,7 @@ def _find(questions: list[Question]) -> Callable[[pa.Array], pa.Array]:
 def _questions(rows: list) -> list[Question]:
     read = templates(pa.array([row["text"] for row in rows], pa.string()))
     ends = np.searchsorted(read.text, np.arange(len(rows) + 1))
-    return [Question(row["item_id"], read.token[a:b], read.plain[a:b], read.is_slot[a:b], min(WINDOW, b - a))
+    return [Question(row["item_id"], read.token[a:b], read.named[a:b], read.plain[a:b], read.is_slot[a:b], read.is_opening[a:b], min(WINDOW, b - a))
             for row, a, b in zip(rows, ends[:-1].tolist(), ends[1:].tolist()) if b - a >= LEAST_TOKENS]
 
 

@@ -31,6 +31,14 @@ def test_repeating_templates_match_themselves(spark):
     assert _leaks(spark, [FILLER + mean, sheet, longer], [(1, mean), (2, sums), (7, ITEM)]) == {(0, 1), (1, 2), (2, 7)}
 
 
+def test_names_that_open_a_sentence(spark):
+    ducks = "Janet has 16 ducks. Janet sells 3 eggs per day. How much money does Janet make?"
+    pair = "Tom has 5 apples. Janet has 3 apples. How many apples do they have together?"
+    novel = "Who wrote the novel Dracula?"
+    texts = [ducks.replace("Janet", "Maria"), pair.replace("Tom", "Ali").replace("Janet", "Maria"), "Chapter One " + novel, "Shelley wrote the novel Frankenstein."]
+    assert _leaks(spark, texts, [(1, ducks), (2, pair), (3, novel)]) == {(0, 1), (1, 2), (2, 3)}
+
+
 def test_odd_tables(spark, odd_docs, no_docs):
     benchmark = spark.createDataFrame([(1, ITEM), (2, None), (None, ITEM), (3, ""), (4, "too few words")], "item_id bigint, text string")
     assert decontaminate.find_leaks(odd_docs, benchmark).collect() == []

@@ -67,7 +67,7 @@ class Templates:
 
 
 def templates(column: pa.Array) -> Templates:
-    """Canonical tokens of each text; a capitalised word within a sentence is taken for a name."""
+    """Canonical tokens of each text; every capitalised word may be a name."""
     data, offsets = flat_text(column)
     inside = ~np.isin(data, [9, 10, 11, 12, 13, 32])
     edge = np.zeros(len(data) + 1, bool)
@@ -84,7 +84,7 @@ def templates(column: pa.Array) -> Templates:
     typed = _numbers_of([r[1] or r[0] for r in read])
     name, slot, ends, empty = (np.array([test(r) for r in read], bool) for test in (lambda r: r[2], lambda r: r[1] != "", lambda r: r[3], lambda r: not r[0]))
     opens = np.append(True, ends[code][:-1] | (text[1:] != text[:-1]))[:len(code)]
-    is_name = name[code] & ~opens
+    is_name = name[code]
     token = np.where(is_name, _numbers_of([NAME])[0], typed[code])
     keep = ~empty[code]
     return Templates(token[keep], typed[code][keep], plain[code][keep], (is_name & ~opens | slot[code])[keep], (is_name & opens)[keep], text[keep])

@@ -39,6 +39,12 @@ def test_names_that_open_a_sentence(spark):
     assert _leaks(spark, texts, [(1, ducks), (2, pair), (3, novel)]) == {(0, 1), (1, 2), (2, 3)}
 
 
+def test_a_long_quotation_counts_whatever_its_share(spark):
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600)]
+    texts = [FILLER + " ".join(words[100:350]), FILLER + " ".join(words[100:140])]
+    assert _leaks(spark, texts, [(1, " ".join(words))]) == {(0, 1)}
+
+
 def test_odd_tables(spark, odd_docs, no_docs):
     benchmark = spark.createDataFrame([(1, ITEM), (2, None), (None, ITEM), (3, ""), (4, "too few words")], "item_id bigint, text string")
     assert decontaminate.find_leaks(odd_docs, benchmark).collect() == []

@@ -26,6 +26,8 @@ WINDOW = 8
 LEAST_TOKENS = 5
 #: Share of a question's windows that a document must have, in the question's order.
 COVERAGE = 0.5
+#: So many tokens of a question in a row, word for word, count whatever share of it they are.
+COPIED_TOKENS = 50
 #: Questions that are matched in one pass over the documents.
 ITEMS_PER_PASS = 20_000
 
@@ -169,6 +171,18 @@ class _Place:
         return len(sure | unsure) if sure else 0
 
 
+def _copied(question: Question, at: np.ndarray, shift: np.ndarray, plain: np.ndarray) -> int:
+    """Most neighbouring windows that are the same word for word, if they hold COPIED_TOKENS."""
+    least = COPIED_TOKENS - question.size + 1
+    if len(at) < least:
+        return 0
+    same = np.all([question.plain[at + k] == plain[at + shift + k] for k in range(question.size)], axis=0)
+    at, shift = at[same], shift[same]
+    ends = np.flatnonzero(np.append((np.diff(at) != 1) | (np.diff(shift) != 0), True)) if len(at) else np.zeros(0, np.int64)
+    longest = int(np.diff(ends, prepend=-1).max(initial=0))
+    return longest if longest >= least else 0
+
+
 def _best_match(question: Question, at: np.ndarray, found: np.ndarray, plain: np.ndarray) -> float:
     """Largest share of the question's windows that one place of the document has in order; 0 if that is no leak.
 
@@ -177,10 +191,10 @@ def _best_match(question: Question, at: np.ndarray, found: np.ndarray, plain: np
     placeholders agree.
     """
     total = len(question.token) - question.size + 1
-    if len(at) < COVERAGE * total:
+    if len(at) < min(COVERAGE * total, COPIED_TOKENS - question.size + 1):
         return 0.0
     shift, at = np.unique(np.stack([found - at, at], 1), axis=0).T
-    best = 0
+    best = _copied(question, at, shift, plain)
     shifts, starts = np.unique(shift, return_index=True)
     parts = np.split(at, starts[1:])
     sizes = np.diff(np.append(starts, len(at)))
@@ -265,7 +279,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of documents and the benchmark items they contain: doc_id, item_id and ``coverage``.
 
     An item counts if a place in the document has at least COVERAGE of its template windows and its
-    placeholders are filled consistently. Null and empty texts, and items with fewer than
+    placeholders are filled consistently, or if COPIED_TOKENS of its tokens stand there in a row. Null and empty texts, and items with fewer than
     LEAST_TOKENS tokens, match nothing. Repeated rows give repeated pairs; an empty benchmark gives
     none. Other columns are not read.
     """

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from txnlens.llm import personal_data
 
 PARTS = ["a", "b.c", "@", "@x.de", "1", "23", ".", "-", " ", "+4", "+1 (0", "4111 1111 1111 1111", "1.2.3.4", "é", "", "_", "%",
@@ -58,6 +60,12 @@ def test_checksum_context_and_masking(spark):
     assert row["n_chars"] == len(row["text"])
 
 
+def test_account_numbers_end_where_their_country_ends_them(spark):
+    texts = ["Pay AT61 1904 3002 3457 3201 BIC OPSKATWW", "BE68 5390 0754 7034 EUR 500", "ES9121000418450200051332 A", "NO93 8601 1117 947 NOK", "AT61 1904 3002 3457 3201X"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(personal_data.masked(F.col("text"), personal_data.find_spans("text")).alias("text")).collect()
+    assert [r["text"] for r in rows] == ["Pay <IBAN> BIC OPSKATWW", "<IBAN> EUR 500", "<IBAN> A", "<IBAN> NOK", texts[4]]
+
+
 def test_odd_documents(odd_docs, no_docs):
     assert personal_data.personal_data(odd_docs).count() == odd_docs.count()
     masked = personal_data.mask_documents(odd_docs)

@@ -42,6 +42,18 @@ def test_policies_and_ablation_come_from_the_bits(spark, no_docs):
     assert [r["doc_id"] for r in quality_rules.keep_good(docs).collect()] == [1]
 
 
+def test_clean_texts_of_any_script_pass(spark):
+    draw = random.Random(8)
+
+    def text(first, letters, length, gap, n=90):
+        return gap.join("".join(chr(first + draw.randrange(letters)) for _ in range(length)) for _ in range(n))
+    clean = [text(0x430, 32, 6, " ") + " IBM", text(0x3B1, 17, 6, " ") + " IBM", text(0x627, 20, 5, " ") + " IBM", text(0x915, 30, 4, " ") + " IBM",
+             text(0x4E00, 3000, 40, "。"), text(0x4E00, 3000, 40, "。\n"), text(0x3042, 80, 40, "、 "), text(0xE01, 40, 60, " ")]
+    bad = [text(0x410, 32, 6, " "), text(0x430, 32, 40, " "), text(0x4E00, 3000, 20, "。", 2)]
+    docs = spark.createDataFrame(list(enumerate(clean + bad)), "doc_id bigint, text string")
+    assert sorted(r["doc_id"] for r in quality_rules.keep_good(docs).collect()) == list(range(len(clean)))
+
+
 def test_filter_keeps_all_columns(odd_docs):
     kept = quality_rules.keep_good(odd_docs)
     assert kept.columns == odd_docs.columns

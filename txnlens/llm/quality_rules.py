@@ -7,7 +7,8 @@ out come from the bits alone, without reading the texts again.
 
 from __future__ import annotations
 
-from functools import reduce
+import unicodedata
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -17,17 +18,19 @@ from pyspark.sql import functions as F
 
 from txnlens.llm.batches import by_pieces, flat_text
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_lower", "n_lines")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_lower", "n_lines",
+            "n_other_upper", "n_other_letters", "n_unspaced")
 MEASURES_TYPE = f"struct<{', '.join(f'{m}: bigint' for m in MEASURES)}>"
 
 #: Rules in bit order: a new rule goes to the end, so that stored bits keep their meaning.
+#: In scripts without spaces between words, two letters count as a word.
 RULES = {
-    "too_short": "n_words < 50",
+    "too_short": "2 * n_words + n_unspaced < 100",
     "repeats_itself": "100 * n_repeat_words > 50 * n_words",
     "symbols_for_words": "10 * n_symbols > 3 * n_words",
     "repeated_lines": "2 * n_dup_lines > n_lines",
-    "shouting": "n_upper > n_lower",
-    "odd_word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
+    "shouting": "2 * (n_upper + n_other_upper) > n_upper + n_lower + n_other_letters",
+    "odd_word_length": "word_chars < 2 * n_words or 2 * word_chars > 15 * (2 * n_words + n_unspaced)",
 }
 
 #: Versioned policies: a document is rejected if it fails one of the rules.
@@ -42,6 +45,37 @@ UPPER = np.isin(np.arange(256), np.arange(65, 91))
 LOWER = np.isin(np.arange(256), np.arange(97, 123))
 LEADING = (np.arange(256) & 0xC0) != 0x80
 
+#: Scripts that put no spaces between words: South-East Asian ones and Tibetan, kana, Han and Yi.
+UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F), (0x3005, 0x3007), (0x3040, 0x30FF),
+            (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0xA4CF), (0xA980, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F),
+            (0x1AFF0, 0x1B16F), (0x20000, 0x3FFFF))
+
+
+@cache
+def _letters() -> np.ndarray:
+    """For each code point up to the last letter: bit 1 for a capital, 2 for a letter, 4 for a letter of a script without spaces."""
+    kinds = np.array([3 if c in ("Lu", "Lt") else 2 if c[0] == "L" else 0 for c in map(unicodedata.category, map(chr, range(0x40000)))], np.uint8)
+    for first, last in UNSPACED:
+        kinds[first:last + 1] |= (kinds[first:last + 1] & 2) << 1
+    return kinds
+
+
+def _other_letters(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """Per text, letters beyond A to Z: capitals, all, and those of scripts without spaces."""
+    at = np.flatnonzero(data >= 0xC0)
+    if not len(at):
+        return [np.zeros(len(offsets) - 1, np.int64)] * 3
+    lead = data[at].astype(np.int32)
+    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    code = lead & (0x7F >> size)
+    for k in range(1, 4):
+        more = size > k
+        code[more] = code[more] << 6 | data[np.minimum(at[more] + k, len(data) - 1)] & 0x3F
+    kind = np.where(code < 0x40000, _letters()[np.minimum(code, 0x3FFFF)], 0)
+    ends = np.searchsorted(at, offsets)
+    totals = [np.concatenate([[0], np.cumsum(kind & bit != 0)]) for bit in (1, 2, 4)]
+    return [total[ends[1:]] - total[ends[:-1]] for total in totals]
+
 
 def _repeated_words(codes: np.ndarray, doc: np.ndarray, n_docs: int) -> np.ndarray:
     """Words per document that lie in a window of three words found twice or more in it."""
@@ -87,7 +121,7 @@ def measure_texts(column: pa.Array) -> pa.Array:
     codes = pd.factorize(np.array(words, dtype=object))[0] if words else np.zeros(0, np.int64)
     columns = (n_words, count(LEADING & ~SPACES), count(SYMBOLS), lines[:, 0],
                _repeated_words(codes.astype(np.int64), np.repeat(np.arange(n), n_words), n),
-               count(UPPER), count(LOWER), lines[:, 1])
+               count(UPPER), count(LOWER), lines[:, 1], *_other_letters(data, offsets))
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names=list(MEASURES))
 
 

@@ -21,6 +21,16 @@ def test_furniture_goes_and_the_article_stays(spark):
     assert _texts(spark, [("http://a/1", page)])[0] == "Head line First bold words & more. Second line 3 < 4 one two"
 
 
+def test_layout_named_like_furniture_keeps_the_main_text(spark):
+    story, menu = "<article><p>The story of the day</p></article>", "<div class='sidebar'><a href='/'>Many links to other stories of the site</a></div>"
+    pages = [f"<div class='content has-sidebar'>{story}{menu}</div>", f"<div class='no-sidebar'><p>The story of the day</p></div>{menu}",
+             f"<section class='promo layout'>{story}{menu}</section>", f"<div id='search-page'><p>The story of the day</p>{menu}</div>",
+             "<article><div class='share-box'><p>The story of the day</p></div></article>",
+             f"{story}<div class='related'><article>Short</article></div>",
+             "<p>The story of the day</p><div id='comments'><p>A reader writes far more than the page itself has to say</p></div>"]
+    assert set(_texts(spark, [(None, page) for page in pages]).values()) == {"The story of the day"}
+
+
 def test_blocks_that_a_site_repeats_go(spark):
     pages = [(f"http://site/{i}", f"<body><div><div>Read our other stories</div><div>Story {i} is new</div></div><p>Same end</p></body>") for i in range(12)]
     texts = _texts(spark, [*pages, ("http://other/", pages[0][1])])

@@ -36,6 +36,9 @@ MARKED = re.compile(
     r"subscription|share|sharing|social|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|comments?|disqus|respond|replies|"
     r"related|recommended|recommendations|login|signup|search|pagination|pager|complementary|contentinfo|alert|alertdialog)(?:$|[\s_-])", re.I)
 HEADERS = re.compile(r"(?:^|[\s_-])(?:header|page-header|site-header)(?:$|[\s_-])", re.I)
+#: Names that tell how a page is laid out, not what an element holds.
+LAYOUT = re.compile(r"(?<![a-z0-9])(?:(?:has|no|with|without)[_-][\w-]+|comments?[_-](?:open|closed))", re.I)
+COMMENTS = re.compile(r"comment|disqus|respond|replies", re.I)
 
 
 @dataclass
@@ -44,6 +47,24 @@ class Element:
     drops: bool
     in_article: bool
     first_block: int
+    always_drops: bool = False
+    is_named: bool = False
+    #: The stretch of text of an article or of an element that goes by its name, if it is one.
+    stretch: Stretch | None = None
+
+
+@dataclass
+class Stretch:
+    """Where an element begins in its page, and how much text stood before it and up to its end: all but links in elements named like furniture, and all outside links."""
+    at: int
+    tag: str
+    is_named: bool
+    is_comments: bool
+    start: tuple[int, int]
+    end: tuple[int, int] = (0, 0)
+
+    def holds(self, other: Stretch) -> bool:
+        return self.start[0] <= other.start[0] and other.end[0] <= self.end[0]
 
 
 @dataclass
@@ -54,31 +75,69 @@ class Block:
     inside: list[int] = field(default_factory=list)
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in FURNITURE or tag == "header" and not in_article:
-        return True
-    if tag in ("html", "body", *ARTICLE) and "comment" not in attributes.lower():
+def _is_named_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether class, id or role mark an element as furniture."""
+    if tag in ("html", "body") or tag in ARTICLE and "comment" not in attributes.lower():
         return False
     for match in ATTRIBUTE.finditer(attributes) if attributes.strip() else ():
-        name, value = match[1].lower(), match[2] or match[3] or match[4] or ""
-        if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return True
-        if name in ("class", "id", "role") and (MARKED.search(value) or not in_article and HEADERS.search(value)):
+        value = match[2] or match[3] or match[4] or ""
+        if match[1].lower() in ("class", "id", "role") and (MARKED.search(value) and MARKED.search(LAYOUT.sub("", value)) or not in_article and HEADERS.search(value)):
             return True
     return False
 
 
-def page_blocks(page: str) -> list[Block]:
-    """The blocks of text of a page that its markup doesn't mark as furniture, in page order."""
+def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element is furniture whatever it holds."""
+    if tag in FURNITURE or tag == "header" and not in_article:
+        return True
+    if tag in ("html", "body", *ARTICLE):
+        return False
+    return any(match[1].lower() == "hidden" or match[1].lower() == "aria-hidden" and (match[2] or match[3] or match[4] or "").lower() == "true"
+               for match in (ATTRIBUTE.finditer(attributes) if attributes.strip() else ()))
+
+
+def _main_parts(stretches: list[Stretch], total: int) -> frozenset[int]:
+    """Where elements begin that are named like furniture but hold the page's article or most of its running text.
+
+    The longest article is the page's. Links are no running text. Reader comments are never the main
+    part, however long, unless they hold the article.
+    """
+    named = [s for s in stretches if s.is_named]
+    comments = [s for s in named if s.is_comments]
+    articles = [s for s in stretches if s.tag in ARTICLE and not s.is_named and s.end[0] > s.start[0]]
+    articles = [s for s in articles if s.tag == "article"] or articles
+    own = [s for s in articles if not any(c.holds(s) for c in comments)] or articles
+    page = Stretch(0, "", False, False, (0, 0), (total, total))
+    main = max(own, key=lambda s: s.end[0] - s.start[0], default=page)
+    size, reached = main.end[0] - main.start[0], 0
+    for part in comments:
+        if main.holds(part) and not part.holds(main) and part.start[0] >= reached:
+            size -= part.end[0] - part.start[0]
+            reached = part.end[0]
+    return frozenset(s.at for s in named if main is not page and s.holds(main)
+                     or not s.is_comments and main.holds(s) and 2 * (s.end[1] - s.start[1]) > size)
+
+
+def page_blocks(page: str, main_parts: frozenset[int] = frozenset()) -> list[Block]:
+    """The blocks of text of a page that its markup doesn't mark as furniture, in page order.
+
+    Elements that begin at ``main_parts`` stay whatever their name.
+    """
     root = Element("", False, False, 0)
     stack, blocks, dropped = [root], [Block([], False)], 0
-    at = 0
+    at = always_dropped = named_open = links = length = running = 0
+    stretches: list[Stretch] = []
 
     def close(until: int) -> None:
-        nonlocal dropped
+        nonlocal dropped, always_dropped, named_open, links
         while len(stack) > until:
             element = stack.pop()
             dropped -= element.drops
+            always_dropped -= element.always_drops
+            named_open -= element.is_named
+            links -= element.tag == "a"
+            if element.stretch:
+                element.stretch.end = (length, running)
             if element.tag in CONTAINERS and element.tag not in TEXT_BLOCKS and not element.drops and element.tag not in ("body", *ARTICLE):
                 own = [b for b in blocks[element.first_block:] if b.text]
                 number = int.from_bytes(blake2b(" ".join(["<" + element.tag, *(" ".join("".join(b.text).split()) for b in own)]).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
@@ -92,6 +151,11 @@ def page_blocks(page: str) -> list[Block]:
             blocks[-1].in_article = stack[-1].in_article
 
     def add(text: str) -> None:
+        nonlocal length, running
+        if text and not always_dropped:
+            size = len(text.strip())
+            length += 0 if links and named_open else size
+            running += 0 if links else size
         if text and not dropped:
             blocks[-1].text.append(html.unescape(text))
 
@@ -117,9 +181,18 @@ def page_blocks(page: str) -> list[Block]:
                 if open_at:
                     close(open_at)
             in_article = stack[-1].in_article or tag in ARTICLE
-            drops = _is_furniture(tag, match[3], stack[-1].in_article)
-            stack.append(Element(tag, drops, in_article, len(blocks) - (not blocks[-1].text)))
+            always = _is_furniture(tag, match[3], stack[-1].in_article)
+            named = not always and _is_named_furniture(tag, match[3], stack[-1].in_article)
+            drops = always or named and match.start() not in main_parts
+            stretch = None
+            if (named or tag in ARTICLE) and not always_dropped:
+                stretch = Stretch(match.start(), tag, named, named and bool(COMMENTS.search(match[3])), (length, running))
+                stretches.append(stretch)
+            stack.append(Element(tag, drops, in_article, len(blocks) - (not blocks[-1].text), always, named, stretch))
             dropped += drops
+            always_dropped += always
+            named_open += named
+            links += tag == "a"
             if tag not in INLINE:
                 new_block()
             if tag in RAW:
@@ -128,6 +201,8 @@ def page_blocks(page: str) -> list[Block]:
         match = TOKEN.search(page, at)
     add(page[at:])
     close(1)
+    if not main_parts and (kept := _main_parts(stretches, length)):
+        return page_blocks(page, kept)
     found = [block for block in blocks if "".join(block.text).strip()]
     return [b for b in found if b.in_article] or found
 
@@ -144,7 +219,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url and ``text``, the page's main text.
 
     If a page marks its article, only that counts, else its whole body. Menus, headers, footers,
-    sidebars, notices, adverts, forms, scripts and reader comments go by element, class, id or role.
+    sidebars, notices, adverts, forms, scripts and reader comments go by element, class, id or role;
+    an element that holds the article or most of the running text stays whatever its class, id or role.
     Then every container that stands on at least TEMPLATE_PAGES pages of its host goes as part of the
     site's template; running text alone never does. Pages of a host with the same text count as one,
     so that copies of a page don't make its text a template.

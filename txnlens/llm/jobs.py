@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlens.llm import decontaminate, html_text, near_duplicates, personal_data, pieces, quality_model, quality_rules, substrings
+from txnlens.llm import (alignment, decontaminate, html_text, licenses, near_duplicates, personal_data, pieces, quality_model, quality_rules,
+                         substrings)
 from txnlens.llm import languages as language_model
 
 
@@ -90,3 +91,17 @@ def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share most of their three-word shingles."""
     return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"), shingle_words=3, similarity=0.85)
+
+
+def token_alignment(spark: SparkSession, data_dir: str, ranks_file: str | None = None, model_file: str | None = None) -> DataFrame:
+    """Line up the tokens of two tokenizers in every document, and weigh their links by the whole corpus."""
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    aligned = alignment.align(_table(spark, data_dir, "documents"), ranks_file, model_file or default_model_file())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    weighed = alignment.weigh_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "pairs", "times"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    return licenses.scan_licences(_table(spark, data_dir, "documents"))

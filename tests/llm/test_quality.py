@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from txnlens.llm import quality_model, quality_rules
+from txnlens.llm import jobs, quality_model, quality_rules
 
 
 def _counted(text):
@@ -38,7 +38,7 @@ def test_policies_and_ablation_come_from_the_bits(spark, no_docs):
     assert sorted(r["doc_id"] for r in ledger.where(quality_rules.apply_policy("base")).collect()) == [1, 3]
     effect = {r["rule"]: (r["n_failed"], r["n_only"]) for r in quality_rules.rule_ablation(ledger, "web-1").collect()}
     assert effect["too_short"] == (1, 1) and effect["shouting"] == (1, 1) and effect["repeats_itself"] == (1, 1)
-    assert quality_rules.rule_ablation(quality_rules.rule_ledger(no_docs), "base").collect() == [("too_short", 0, 0), ("repeats_itself", 0, 0)]
+    assert quality_rules.rule_ablation(quality_rules.rule_ledger(no_docs), "base").collect() == [("repeats_itself", 0, 0), ("few_spaced_words", 0, 0)]
     assert [r["doc_id"] for r in quality_rules.keep_good(docs).collect()] == [1]
 
 
@@ -54,6 +54,18 @@ def test_clean_texts_of_any_script_pass(spark):
     assert sorted(r["doc_id"] for r in quality_rules.keep_good(docs).collect()) == list(range(len(clean)))
 
 
+def test_base_rules_count_words_by_their_spaces(spark, tmp_path):
+    """The base rules hold in every script, though the pipeline's policy keeps clean texts without spaces."""
+    chinese, thai = ("".join(chr(first + i * 7 % size) for i in range(600)) for first, size in ((0x4E00, 3000), (0xE01, 40)))
+    english, repeated = " ".join(f"word{i}" for i in range(50)), "one two three " * 30
+    texts = [chinese + " " + chinese[::-1], thai, english, english[:-7], repeated, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    verdicts = {r["doc_id"]: (r["n_words"], r["base_failed"], r["kept"]) for r in jobs.quality_verdicts(spark, str(tmp_path)).collect()}
+    assert verdicts == {0: (2, True, False), 1: (1, True, False), 2: (50, False, True), 3: (49, True, False), 4: (90, True, False), 5: (0, True, False)}
+    assert sorted(r["doc_id"] for r in quality_rules.keep_good(docs).collect()) == [0, 1, 2]
+
+
 def test_filter_keeps_all_columns(odd_docs):
     kept = quality_rules.keep_good(odd_docs)
     assert kept.columns == odd_docs.columns

@@ -9,6 +9,7 @@ How many documents hold a pair of ids linked tells which links are habit and whi
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -18,6 +19,7 @@ import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnlens.llm.batches import pieces
 from txnlens.session import work_dir
@@ -27,9 +29,11 @@ from txnlens.sources.files import write_table
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Separators inside a list of groups: of documents (none), groups, the two sides, and ids.
 SEPARATORS = ("", ";", "|", ",")
+#: Texts that are aligned together; their arrays take some fifty times as much.
+PIECE_BYTES = 1 << 20
 #: A pair of ids is one number: the id of A, then so many bits for that of B.
 ID_BITS = 20
-ALIGNED = "struct<n_a: bigint, n_b: bigint, n_groups: bigint, groups: string, pairs: array<bigint>, times: array<int>>"
+ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, groups string, pairs array<bigint>, times array<int>"
 
 
 class Tokenizers:
@@ -126,9 +130,16 @@ def align(docs: DataFrame, ranks_file: str, model_file: str) -> DataFrame:
     with open(model_file, "rb") as file:
         model = file.read()
 
-    def run(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([align_texts(piece, _tokenizers(ranks, model)) for piece in pieces(column)])
-    return docs.select("doc_id", F.arrow_udf(run, ALIGNED)("text").alias("m")).select("doc_id", "m.*")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for piece in pieces(batch.column("text"), PIECE_BYTES):
+                aligned = align_texts(piece, _tokenizers(ranks, model))
+                ids = batch.column("doc_id").slice(start, len(piece))
+                yield pa.RecordBatch.from_arrays([ids, *aligned.flatten()], names=["doc_id", *(field.name for field in aligned.type)])
+                start += len(piece)
+    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(ALIGNED)])
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def pair_support(aligned: DataFrame) -> DataFrame:

@@ -31,12 +31,14 @@ RULES = {
     "repeated_lines": "2 * n_dup_lines > n_lines",
     "shouting": "2 * (n_upper + n_other_upper) > n_upper + n_lower + n_other_letters",
     "odd_word_length": "word_chars < 2 * n_words or 2 * word_chars > 15 * (2 * n_words + n_unspaced)",
+    "few_spaced_words": "n_words < 50",
 }
 
-#: Versioned policies: a document is rejected if it fails one of the rules.
+#: Versioned policies: a document is rejected if it fails one of the rules. ``base`` counts words by
+#: their spaces in any script, so it rejects most texts of scripts without them; ``web-1`` does not.
 POLICIES = {
-    "base": ("too_short", "repeats_itself"),
-    "web-1": tuple(RULES),
+    "base": ("repeats_itself", "few_spaced_words"),
+    "web-1": ("too_short", "repeats_itself", "symbols_for_words", "repeated_lines", "shouting", "odd_word_length"),
 }
 
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("txn_raw", "fraud_scores", "feed_lines", "dash_filters")
+TABLES = ("txn_raw", "fraud_scores", "feed_lines", "dash_filters", "txn_devices")
 
 
 def duckdb_rows(sql: str, data_dir: str):

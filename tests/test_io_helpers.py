@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql.types import StructType
 
 from txnlens.operators.clean import backfill_columns
@@ -66,3 +67,15 @@ def test_csv_columns_go_by_header_name(spark, tmp_path):
 def test_header_names_that_collide_are_an_error(spark):
     with pytest.raises(ValueError):
         normalize_columns(spark.createDataFrame([(1, 2)], "`Amount (INR)` int, amount_inr int"))
+
+
+def test_a_folder_of_csvs_with_different_column_orders(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Amount (INR),Sender Bank,Note\n20,"A ""B"", C\\","two\nlines"\n', newline="")
+    (tmp_path / "b.csv").write_text("note, SENDER BANK ,amount_inr\r\n x ,SBI,30\r\n,,\r\n", newline="")
+    (tmp_path / "c.csv").write_text("note\n")
+    schema = StructType.fromDDL("sender_bank string, amount_inr bigint, note string")
+    rows = scan_csv(spark, str(tmp_path), schema).collect()
+    assert sorted(map(tuple, rows), key=repr) == [('A "B", C\\', 20, "two\nlines"), ("SBI", 30, " x "), (None, None, None)]
+    (tmp_path / "d.csv").write_text("Note,note\n1,2\n")
+    with pytest.raises(PythonException, match="same name"):
+        scan_csv(spark, str(tmp_path), schema).collect()

@@ -37,6 +37,21 @@ def _lakhs(alias: str = "total_value_lakhs"):
     return scaled_half_up(F.sum(_amount()), LAKH, 2).alias(alias)
 
 
+def kpi_cards(sums: DataFrame) -> DataFrame:
+    """Headline figures from their sums; ``sums`` may have further columns, which come first."""
+    parts = {"total_transactions", "_value", "_amounts", "_ok", "_fraud", "states_covered", "banks_active"}
+    return sums.select(
+        *[c for c in sums.columns if c not in parts],
+        "total_transactions",
+        scaled_half_up(F.col("_value"), CRORE, 2).alias("total_value_crore"),
+        mean_half_up(F.col("_value"), F.col("_amounts"), 0).alias("avg_transaction_value"),
+        pct_half_up(F.col("_ok"), F.col("total_transactions"), 2).alias("success_rate"),
+        pct_half_up(F.col("_fraud"), F.col("total_transactions"), 3).alias("fraud_rate"),
+        "states_covered",
+        "banks_active",
+    )
+
+
 def kpi_platform(tx: DataFrame) -> DataFrame:
     """Headline figures in one row: volume, value in crore, average ticket, success and fraud rate,
     states and banks covered (distinct delivered values)."""
@@ -49,15 +64,7 @@ def kpi_platform(tx: DataFrame) -> DataFrame:
         F.count_distinct("sender_state").alias("states_covered"),
         F.count_distinct("sender_bank").alias("banks_active"),
     )
-    return agg.select(
-        "total_transactions",
-        scaled_half_up(F.col("_value"), CRORE, 2).alias("total_value_crore"),
-        mean_half_up(F.col("_value"), F.col("_amounts"), 0).alias("avg_transaction_value"),
-        pct_half_up(F.col("_ok"), F.col("total_transactions"), 2).alias("success_rate"),
-        pct_half_up(F.col("_fraud"), F.col("total_transactions"), 3).alias("fraud_rate"),
-        "states_covered",
-        "banks_active",
-    )
+    return kpi_cards(agg)
 
 
 def monthly_trend(tx: DataFrame) -> DataFrame:

@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlens.operators import questions as q
-from txnlens.operators import velocity
+from txnlens.operators import snapshots, velocity
 from txnlens.plans.common import transactions
+from txnlens.sources.tables import read_table
 
 
 def kpi_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.kpi_platform(transactions(spark, data_dir))
 
 
+def daily_kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The platform KPIs as they stood after each day of arrivals."""
+    return snapshots.daily_kpi_snapshot(read_table(spark, data_dir, "txn_raw"))
+
+
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.monthly_trend(transactions(spark, data_dir))
 

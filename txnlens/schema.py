@@ -68,11 +68,15 @@ DASH_FILTERS = T.StructType(
     ]
 )
 
+# The device behind each payment, as the gateway reports it.
+TXN_DEVICES = T.StructType([T.StructField("transaction_id", T.StringType()), T.StructField("device_id", T.LongType())])
+
 SCHEMAS = {
     "txn_raw": TXN_RAW,
     "fraud_scores": FRAUD_SCORES,
     "feed_lines": FEED_LINES,
     "dash_filters": DASH_FILTERS,
+    "txn_devices": TXN_DEVICES,
 }
 
 # Full English month names in calendar order.

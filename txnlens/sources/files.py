@@ -3,30 +3,68 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from txnlens.functions.text import normalize_columns
+from txnlens.functions.text import normalize_columns, normalize_name
 
 log = logging.getLogger(__name__)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, normalize: bool = True) -> DataFrame:
-    """Read a headered CSV file or folder.
+def _columns_by_header(names: list[str], normalize: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pick ``names`` from rows of text columns in file order, the first row of each file being its header.
 
-    Delivered headers are normalised. With a schema, its columns are taken by normalised name in
-    whatever order the file has them; a column the file lacks and a value that doesn't parse are
-    null. Without one, every column is text (no inference pass over the data).
+    The last column of the rows is the path of their file.
     """
-    df = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    def places(header: list[str | None], path: str) -> dict[str, int]:
+        found = [normalize_name(name or "") if normalize else name for name in header]
+        wanted = [name for name in found if name in names]
+        if len(set(wanted)) < len(wanted):
+            raise ValueError(f"{path}: several columns have the same name in {header}")
+        if header[-1] is not None:
+            raise ValueError(f"{path}: more than {len(header) - 1} columns")
+        return {name: found.index(name) for name in wanted}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, at = None, {}
+        for batch in batches:
+            runs = pc.run_end_encode(batch.column(batch.num_columns - 1))
+            start = 0
+            for path, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                rows, start = batch.slice(start, end - start), end
+                if path != current:
+                    at = places([column[0].as_py() for column in rows.columns[:-1]], path)
+                    current, rows = path, rows.slice(1)
+                columns = [rows.column(at[name]) if name in at else pa.nulls(len(rows), pa.string()) for name in names]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+    return run
+
+
+def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, normalize: bool = True, max_columns: int = 100) -> DataFrame:
+    """Read a headered CSV file, or a folder of them whose columns may stand in different orders.
+
+    Each file's own header says which column is which; names are normalised unless told otherwise.
+    Columns that a file lacks, empty fields and values that don't parse are null. Without a schema
+    every column is text, and the first file names the columns.
+
+    Quotes inside quoted fields are doubled, and quoted fields may hold line breaks. Such files can't be
+    split, so each is read by one task, from its header on, and all in a single pass.
+    """
+    reader = spark.read.option("multiLine", True).option("escape", '"').option("mode", "PERMISSIVE")
     if schema is None:
-        return normalize_columns(df) if normalize else df
-    df = normalize_columns(df)
-    present = set(df.columns)
-    return df.select(*[(F.col(f"`{f.name}`") if f.name in present else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema])
+        first = reader.option("header", True).csv(path)
+        schema = StructType([StructField(name, StringType()) for name in (normalize_columns(first) if normalize else first).columns])
+    names = [field.name for field in schema]
+    fields = StructType([StructField(f"_{i}", StringType()) for i in range(max_columns + 1)])
+    rows = reader.option("header", False).schema(fields).csv(path).select("*", F.col("_metadata.file_path").alias("_file"))
+    text = rows.mapInArrow(_columns_by_header(names, normalize), StructType([StructField(name, StringType()) for name in names]))
+    return text.select(*[F.nullif(F.col(f"`{f.name}`"), F.lit("")).try_cast(f.dataType).alias(f.name) for f in schema])
 
 
 def scan_first_existing(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> DataFrame:
@@ -58,8 +96,9 @@ def write_table(df: DataFrame, path: str, name: str | None = None, partition_by:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write a headered CSV folder, replacing older output."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a headered CSV folder, replacing older output. Text is kept as it is, outer spaces included."""
+    writer = df.write.mode("overwrite").option("header", True).option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from txnlens.llm import html_text
 
 SCHEMA = "page_id bigint, url string, html string, blocks string, host string"
@@ -49,6 +51,34 @@ def test_a_section_of_a_large_site_has_its_own_template(spark):
     assert (texts[3], texts[50]) == ("Story 3", "Story 50")
 
 
+def test_teasers_are_not_the_article(spark):
+    story = "The story of the day, told at length and in every detail that a reader could want to know"
+    page = f"<div><p>{story}</p></div><article>Teaser one</article><article>Teaser two</article>"
+    assert _texts(spark, [(None, page)])[0] == f"{story} Teaser one Teaser two"
+
+
+def test_chapters_stay_whatever_they_are_about(spark):
+    names = ["search", "navigation", "menu", "sharing", "notices", "replies"]
+    chapters = [f"<section id='{name}'><h2>{name}</h2><p>All about {name}</p></section>" for name in names]
+    chapters += [f"<section class='{name}'><h2>{name}</h2><p>All about {name}</p></section>" for name in names]
+    page = f"<article><h1>Manual</h1>{''.join(chapters)}<div class='newsletter'><h2>News</h2><p>Sign up</p></div><div class='related'><h2>More</h2><a>x</a></div></article>"
+    assert _texts(spark, [(None, page)])[0] == " ".join(["Manual", *[f"{name} All about {name}" for name in names * 2]])
+
+
+def test_boxes_between_the_paragraphs_of_an_article_stay(spark):
+    pages = [(f"http://site/{i}", f"<article><h1>Title {i}</h1><div>Listen to this</div><p>Start {i}</p><div>Note: prices in euros</div><p>End {i}</p>"
+              "<div>Follow us</div></article>") for i in range(12)]
+    assert _texts(spark, pages)[5] == "Title 5 Start 5 Note: prices in euros End 5"
+
+
+def test_stray_quotes_and_broken_markup_take_time_in_proportion(spark):
+    assert _texts(spark, [(None, "<p title=\"5\" tall\">Hello</p><a href='x>y'>there</a>")])[0] == "Hello there"
+    for part in ('<a title="x ', "<a b='", "<div>", "<!", "</p>", "<p><b>", "<", "&#", "<script ", "<li><ul>", "<div>word"):
+        began = time.process_time()
+        html_text.page_blocks(part * (300_000 // len(part)))
+        assert time.process_time() - began < 5, part
+
+
 def test_odd_pages(spark):
     pages = [(None, None), ("x", ""), (None, "plain"), ("http://a", "<p"), ("http://a", "</div></p>text<b"), ("http://a", "<script>never ends"),
              ("http://a", "<div>" * 3000 + "deep"), ("http://a", "<p>" + "long " * 100_000)]

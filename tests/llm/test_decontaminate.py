@@ -39,6 +39,13 @@ def test_names_that_open_a_sentence(spark):
     assert _leaks(spark, texts, [(1, ducks), (2, pair), (3, novel)]) == {(0, 1), (1, 2), (2, 3)}
 
 
+def test_names_of_several_words_and_written_numbers(spark):
+    item = "Anna flies from Paris to Rome with 7 bags and 3 hats. Anna leaves 2 bags in Rome. How many bags does Anna bring home to Paris?"
+    other = item.replace("Anna", "Mary Ann").replace("Paris", "New York").replace(" 7 ", " fifteen ").replace(" 3 ", " twenty-five ").replace(" 2 ", " zero ")
+    mixed_up = other.replace("home to New York", "home to San Jose").replace("in Rome", "in New York").replace("zero", "fifteen")
+    assert _leaks(spark, [FILLER + other, FILLER + mixed_up], [(1, item)]) == {(0, 1)}
+
+
 def test_a_long_quotation_counts_whatever_its_share(spark):
     words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600)]
     texts = [FILLER + " ".join(words[100:350]), FILLER + " ".join(words[100:140])]

@@ -32,11 +32,16 @@ COPIED_TOKENS = 50
 ITEMS_PER_PASS = 20_000
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
-NUMBERS = re.compile(r"[+-]?[$€£¥₹]?\d[\d.,:/]*(?:st|nd|rd|th|%)?|one|two|three|four|five|six|seven|eight|nine|ten|eleven|twelve|twenty|thirty|forty|fifty|hundred|thousand|million")
+#: Words that make up written numbers, alone or joined by hyphens.
+NUMBER_WORDS = ("zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen "
+                "twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion trillion dozen").split()
+NUMBERS = re.compile(rf"[+-]?[$€£¥₹]?\d[\d.,:/]*(?:st|nd|rd|th|%)?|(?:{'|'.join(NUMBER_WORDS)})(?:-(?:{'|'.join(NUMBER_WORDS)}))*")
 UNITS = frozenset("mm cm m km inch inches foot feet yard yards mile miles meter meters metre metres kilometer kilometers kilometre kilometres "
                   "g kg mg gram grams kilogram kilograms ounce ounces pound pounds ton tons l ml liter liters litre litres gallon gallons "
                   "second seconds minute minutes hour hours day days week weeks month months year years "
                   "dollar dollars cent cents euro euros rupee rupees yen percent degrees mph kmh watt watts volt volts".split())
+#: So many capitalised words in a row are one name; longer rows are rather a title.
+NAME_WORDS = 3
 EDGES = re.compile(r"^\W+|\W+$")
 
 
@@ -68,6 +73,23 @@ class Templates:
     text: np.ndarray
 
 
+def _join_names(read: Templates, is_name: np.ndarray, opens: np.ndarray) -> Templates:
+    """Turn neighbouring names, as in ``New York``, into one, unless a sentence ends between them."""
+    follows = np.append(False, is_name[1:] & is_name[:-1] & ~opens[1:] & (read.text[1:] == read.text[:-1]))[:len(is_name)]
+    starts = np.flatnonzero(~follows)
+    size = np.diff(np.append(starts, len(follows)))
+    joined = (size > 1) & (size <= NAME_WORDS)
+    if not joined.any():
+        return read
+    place = (np.arange(len(follows)) - np.repeat(starts, size)).astype(np.uint64)
+    whole = np.add.reduceat(read.plain * (np.uint64(2) * place + np.uint64(1)), starts)[joined]
+    at = starts[joined]
+    named, plain, is_slot, is_opening = (x.copy() for x in (read.named, read.plain, read.is_slot, read.is_opening))
+    named[at], plain[at], is_slot[at], is_opening[at] = whole, whole, True, False
+    keep = ~follows | ~np.repeat(joined, size)
+    return Templates(*(x[keep] for x in (read.token, named, plain, is_slot, is_opening, read.text)))
+
+
 def templates(column: pa.Array) -> Templates:
     """Canonical tokens of each text; every capitalised word may be a name."""
     data, offsets = flat_text(column)
@@ -89,7 +111,8 @@ def templates(column: pa.Array) -> Templates:
     is_name = name[code]
     token = np.where(is_name, _numbers_of([NAME])[0], typed[code])
     keep = ~empty[code]
-    return Templates(token[keep], typed[code][keep], plain[code][keep], (is_name & ~opens | slot[code])[keep], (is_name & opens)[keep], text[keep])
+    read = Templates(token[keep], typed[code][keep], plain[code][keep], (is_name & ~opens | slot[code])[keep], (is_name & opens)[keep], text[keep])
+    return _join_names(read, is_name[keep], opens[keep])
 
 
 def _windows(tokens: np.ndarray, size: int) -> np.ndarray:

@@ -158,12 +158,12 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     ``n_links`` counts them all, ``n_best`` those that more documents hold than any other link of the
     same A id, ties included, and ``count_sum`` adds up how many documents hold each. The rows are
     stored first, since every text is read twice: once for the counts of the whole corpus, once to
-    look them up.
+    look them up. The pairs grow with the corpus, so the lookup is a shuffled join at every size.
     """
     folder = work_dir(aligned.sparkSession, "alignment")
     rows = write_table(aligned.withColumn("_row", F.monotonically_increasing_id()), f"{folder}/aligned")
     support = write_table(pair_support(rows), f"{folder}/support")
-    links = rows.select("_row", F.inline(F.arrays_zip("pairs", "times"))).withColumnRenamed("pairs", "pair").join(support, "pair")
+    links = rows.select("_row", F.inline(F.arrays_zip("pairs", "times"))).withColumnRenamed("pairs", "pair").join(support.hint("merge"), "pair")
     weights = links.groupBy("_row").agg(
         F.sum("times").alias("n_links"), F.sum(F.when(F.col("is_best"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("n_docs")).alias("count_sum"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnlens.operators.ranking import exact_percentiles
 from txnlens.functions import flags
 from txnlens.functions.rounding import pct_half_up
 from txnlens.schema import HIGH_VALUE_THRESHOLD
@@ -195,6 +196,21 @@ def category_ratio_to_platform(tx: DataFrame) -> DataFrame:
     )
 
 
+def age_category_affinity(tx: DataFrame) -> DataFrame:
+    """Which categories lead in each age group, and which it uses more than customers do on the whole.
+
+    ``affinity`` is the category's share of the age group's payments over its share of all.
+    """
+    pairs = tx.where(F.col("merchant_category").isNotNull() & F.col("sender_age_group").isNotNull()).groupBy("sender_age_group", "merchant_category").agg(
+        _count().alias("count"))
+    of_age, of_category = Window.partitionBy("sender_age_group"), Window.partitionBy("merchant_category")
+    everything = Window.partitionBy(F.lit(0))  # as few rows as there are pairs of groups
+    shares = pairs.select("*", (F.lit(100.0) * F.col("count") / F.sum("count").over(of_age)).alias("age_share_pct"),
+                          (F.lit(100.0) * F.sum("count").over(of_category) / F.sum("count").over(everything)).alias("platform_share_pct"))
+    rank = F.row_number().over(of_age.orderBy(F.col("count").desc(), "merchant_category"))
+    return shares.select("*", (F.col("age_share_pct") / F.col("platform_share_pct")).alias("affinity"), rank.alias("rank"))
+
+
 def leading_age_per_category(tx: DataFrame) -> DataFrame:
     """Per category, the age group with the most rows (ties: smaller label) and its share of the category."""
     pairs = (
@@ -226,10 +242,10 @@ def intra_bank_share(tx: DataFrame) -> DataFrame:
 
 def mean_vs_median(tx: DataFrame) -> DataFrame:
     """Mean and continuous median of non-null amounts and their ratio."""
-    agg = tx.agg(F.avg(_amount()).alias("mean_amount"), F.median(_amount().cast("double")).alias("median_amount"))
-    return agg.select(
+    median, = exact_percentiles(tx, "amount_inr", [0.5])
+    return tx.agg(F.avg(_amount()).alias("mean_amount")).withColumn("median_amount", F.lit(median).cast("double")).select(
         "mean_amount",
-        F.col("median_amount").cast("double").alias("median_amount"),
+        "median_amount",
         F.when(F.col("median_amount") != 0, F.col("mean_amount") / F.col("median_amount")).alias("mean_to_median"),
     )
 

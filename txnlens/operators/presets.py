@@ -66,6 +66,22 @@ def match_presets(grain: DataFrame, presets: DataFrame) -> DataFrame:
     return keyed.join(bounded_broadcast(wanted), keys).drop(*keys)
 
 
+def dashboard_cube(tx: DataFrame) -> DataFrame:
+    """The sums behind the KPI cards for every choice of filters that keeps a transaction; null means no filter.
+
+    The transactions are summed once by all five filters, and only these sums are summed further.
+    """
+    filters = ["month", *[dim for dim, _ in FILTER_DIMENSIONS]]
+    grain = tx.groupBy(*filters).agg(
+        F.count("*").alias("rows"), F.count("amount_inr").alias("amount_rows"), F.coalesce(F.sum("amount_inr"), F.lit(0)).alias("total_value"),
+        F.coalesce(F.sum("is_success"), F.lit(0)).alias("successes"), F.sum("fraud_flag").alias("fraud_cases"))
+    sums = ["rows", "amount_rows", "total_value", "successes", "fraud_cases"]
+    cube = grain.cube(*filters).agg(*[F.sum(name).alias(name) for name in sums], *[F.grouping(f).alias(f"_open_{f}") for f in filters])
+    for f in filters:  # a transaction without a value only counts where the filter is open
+        cube = cube.where((F.col(f"_open_{f}") == 1) | F.col(f).isNotNull())
+    return cube.where("rows > 0").select(*filters, *sums)
+
+
 def preset_kpis(matched: DataFrame, presets: DataFrame) -> DataFrame:
     """KPI cards per preset: rows, value, average, success %, fraud cases, fraud %; ratios null at 0 rows."""
     agg = matched.groupBy("preset_id").agg(

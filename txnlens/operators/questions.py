@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from txnlens.functions import calendar, flags
 from txnlens.functions.rounding import mean_half_up, pct_half_up, scaled_half_up
+from txnlens.operators.ranking import exact_percentiles
 
 LAKH = 100_000
 CRORE = 10_000_000
@@ -301,16 +302,9 @@ PERCENTILES = [(0.25, "p25_value"), (0.5, "median_transaction"), (0.75, "p75_val
 
 
 def amount_percentiles(tx: DataFrame) -> DataFrame:
-    """Exact continuous percentiles (linear interpolation) of non-null amounts.
-
-    One ``percentile`` aggregate computes all five levels.  Its buffer is a map from
-    distinct value to frequency, so memory follows the number of distinct amounts
-    (whole rupees in a bounded range), not the number of rows, and map-side partial
-    aggregation shrinks the shuffle to one small map per task.
-    """
-    levels = [p for p, _ in PERCENTILES]
-    agg = tx.agg(F.percentile(_amount().cast("double"), F.lit(levels)).alias("_p"))
-    return agg.select(*[F.col("_p")[i].cast("double").alias(name) for i, (_, name) in enumerate(PERCENTILES)])
+    """Exact continuous percentiles (linear interpolation) of non-null amounts."""
+    values = exact_percentiles(tx, "amount_inr", [level for level, _ in PERCENTILES])
+    return tx.sparkSession.createDataFrame([values], ", ".join(f"{name} double" for _, name in PERCENTILES))
 
 
 def bank_dependence_top10(tx: DataFrame, k: int = 10) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlens.operators import history, linked
+from txnlens.operators import history, linked, segments, versions
 from txnlens.operators.current import current_transactions
+from txnlens.plans.common import transactions
 from txnlens.session import checkpoint_root
 from txnlens.sources.tables import read_table
 
@@ -28,3 +29,14 @@ def merchant_device_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def payer_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each transaction with its payer's own past."""
     return history.payer_history_features(*_current_and_devices(spark, data_dir))
+
+
+def payer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every paying customer by recency, frequency and value."""
+    checkpoint_root(spark)
+    return segments.payer_segments(transactions(spark, data_dir))
+
+
+def transaction_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered state of each payment with its time span."""
+    return versions.transaction_versions(read_table(spark, data_dir, "txn_raw"))

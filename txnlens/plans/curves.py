@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlens.operators import curves
+from txnlens.operators.current import current_transactions
 from txnlens.sources.tables import read_table
 
 
@@ -12,6 +13,11 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fraud_scores")
 
 
+def threshold_value_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each score threshold stops in fraud and holds up in honest money."""
+    return curves.threshold_value_tradeoff(_scores(spark, data_dir), current_transactions(read_table(spark, data_dir, "txn_raw")))
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.roc_curve(_scores(spark, data_dir))
 

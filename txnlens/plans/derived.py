@@ -52,6 +52,10 @@ def category_ratio_to_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.category_ratio_to_platform(transactions(spark, data_dir))
 
 
+def age_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return derived.age_category_affinity(transactions(spark, data_dir))
+
+
 def leading_age_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.leading_age_per_category(transactions(spark, data_dir))
 

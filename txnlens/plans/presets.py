@@ -21,6 +21,11 @@ def _matched(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return p.match_presets(p.preset_grain(transactions(spark, data_dir)), filters), filters
 
 
+def dashboard_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the sums for every choice of dashboard filters as a table that replaces the last one; return its rows."""
+    return write_table(p.dashboard_cube(transactions(spark, data_dir)), out_dir or work_dir(spark, "dashboard_cube"))
+
+
 def preset_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     matched, filters = _matched(spark, data_dir)
     return p.preset_kpis(matched, filters)

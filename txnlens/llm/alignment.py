@@ -109,7 +109,8 @@ def align_texts(column: pa.Array, tokenizers: Tokenizers) -> pa.Array:
     groups = pc.binary_join(pa.ListArray.from_arrays(offsets, spelled), "")
 
     # Every stretch between neighbouring cuts of either side lies in just one token of each.
-    cuts = np.union1d(a_end, b_end)
+    cuts = np.sort(np.concatenate([a_end, b_end]), kind="stable")
+    cuts = cuts[np.append(True, cuts[1:] != cuts[:-1])[:len(cuts)]]
     at_a, at_b = np.searchsorted(a_end, cuts), np.searchsorted(b_end, cuts)
     link, times = np.unique((text[at_a] << ID_BITS | a[at_a]) << ID_BITS | b[at_b], return_counts=True)
     offsets = pa.array(np.searchsorted(link, np.arange(n + 1) << 2 * ID_BITS), pa.int32())

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from txnlens.functions.text import short_label
 from txnlens.schema import MONTHS, WEEKDAYS
 
 EVENT_TIME_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -45,7 +46,7 @@ def hour_of(ts: Column) -> Column:
 
 def month_short(month: Column) -> Column:
     """First three letters of a month name (``Jul``)."""
-    return F.substring(month, 1, 3)
+    return short_label(month, 3)
 
 
 def month_num_from_name(name: Column, default: int | None = 1) -> Column:

@@ -23,6 +23,11 @@ def normalize_name_col(name: Column) -> Column:
     )
 
 
+def short_label(name: Column, length: int) -> Column:
+    """The first letters of a name, for narrow chart axes: three for months, four for states."""
+    return F.substring(name, 1, length)
+
+
 def normalize_columns(df):
     """Rename every column of a DataFrame with :func:`normalize_name`; colliding names are an error."""
     names = [normalize_name(c) for c in df.columns]

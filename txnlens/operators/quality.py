@@ -26,8 +26,8 @@ PROFILED_COLUMNS = [
 def data_quality_audit(raw: DataFrame) -> DataFrame:
     """Audit of a raw batch (no de-duplication) as (metric, value) rows.
 
-    Duplicate rows are rows minus distinct rows (nulls equal): one shuffle of the batch on
-    all columns, planned as a scalar subquery next to the single-pass counts.
+    Records of a transaction with the same arrival time are copies of each other, so duplicate rows
+    are counted by these two columns: a scalar subquery next to the single-pass counts.
     """
     parsed = parse_event_time(F.col("timestamp"))
     counts = raw.agg(
@@ -37,7 +37,7 @@ def data_quality_audit(raw: DataFrame) -> DataFrame:
         F.count_if(parsed.isNull()).alias("null_timestamps"),
         F.count_if(F.col("timestamp").isNotNull() & parsed.isNull()).alias("coerced_timestamps"),
     )
-    distinct_rows = raw.distinct().agg(F.count(F.lit(1))).scalar()
+    distinct_rows = raw.select("transaction_id", "ingested_at").distinct().agg(F.count(F.lit(1))).scalar()
     metrics = counts.select(
         F.col("rows").cast("decimal(38,3)").alias("rows"),
         F.lit(len(raw.columns)).cast("decimal(38,3)").alias("columns"),

@@ -24,7 +24,7 @@ def values_at_ranks(counts: DataFrame, ranks: list[int], slices: int = 1024) ->
                                   F.lit(-(-(last - first + 1) // slices)).cast("long").alias("width"))
                          for rank, (first, last, _) in ranges.items() if first < last])
         inside = counts.select("value", "n", F.explode(cuts).alias("cut")).where("value between cut.first and cut.last")
-        sums = inside.groupBy("cut.rank", F.expr("(value - cut.first) div cut.width").alias("slice")).agg(F.sum("n").alias("n")).orderBy("rank", "slice").collect()
+        sums = inside.groupBy("cut.rank", F.expr("(cast(value as decimal(38, 0)) - cut.first) div cut.width").alias("slice")).agg(F.sum("n").alias("n")).orderBy("rank", "slice").collect()
         open_ranks = {rank: ranges[rank] for rank in {r["rank"] for r in sums}}
         for rank, (first, last, before) in open_ranks.items():
             width = -(-(last - first + 1) // slices)

@@ -52,6 +52,22 @@ def test_a_long_quotation_counts_whatever_its_share(spark):
     assert _leaks(spark, texts, [(1, " ".join(words))]) == {(0, 1)}
 
 
+def test_short_items_count_word_for_word(spark):
+    items = [(1, "Who discovered radium?"), (2, "Name 7 blue rivers."), (3, "Yes.")]
+    texts = [FILLER + "who discovered radium, then? Yes.", FILLER + "Name 8 blue rivers.", "Name 7 blue rivers"]
+    assert _leaks(spark, texts, items) == {(0, 1), (2, 2)}
+
+
+def test_shuffled_joins_and_a_crowded_filter_change_nothing(spark, monkeypatch):
+    texts = [FILLER + ITEM, FILLER * 5, ITEM.replace("9", "11"), ITEM]
+    monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", 0)
+    monkeypatch.setattr(decontaminate, "FILTER_BITS", 64)
+    assert _leaks(spark, texts) == {(0, 7), (2, 7), (3, 7)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    kept = decontaminate.drop_leaking(docs, spark.createDataFrame([(7, ITEM)], "item_id bigint, text string"))
+    assert [r["doc_id"] for r in kept.collect()] == [1]
+
+
 def test_odd_tables(spark, odd_docs, no_docs):
     benchmark = spark.createDataFrame([(1, ITEM), (2, None), (None, ITEM), (3, ""), (4, "too few words")], "item_id bigint, text string")
     assert decontaminate.find_leaks(odd_docs, benchmark).collect() == []

@@ -3,6 +3,7 @@
 Texts become templates: numbers, names and units turn into typed placeholders. Windows of template
 tokens are matched by hash, and the values behind the placeholders must map one to one between the
 question and the document, so that a re-parameterised question counts and mere likeness does not.
+Documents and questions meet in a Spark join of window numbers.
 """
 
 from __future__ import annotations
@@ -18,18 +19,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlens.llm.batches import flat_text, pieces
+from txnlens.llm.batches import by_pieces, flat_text
+from txnlens.operators.joins import bounded_broadcast
+from txnlens.session import checkpoint_root
 
 #: Template tokens per window; a shorter question is one window.
 WINDOW = 8
-#: Questions with fewer tokens say too little to be recognised.
+#: Questions with fewer tokens say too little to be recognised with other values, only word for word.
 LEAST_TOKENS = 5
+#: Questions with fewer tokens are everyday phrases and never count.
+LEAST_WORDS = 3
 #: Share of a question's windows that a document must have, in the question's order.
 COVERAGE = 0.5
 #: So many tokens of a question in a row, word for word, count whatever share of it they are.
 COPIED_TOKENS = 50
-#: Questions that are matched in one pass over the documents.
-ITEMS_PER_PASS = 20_000
+#: Size of the filter that every task holds, a power of two (8 MB). With some ten million benchmark windows it
+#: begins to let others pass, too, which costs time in the join but changes no result.
+FILTER_BITS = 1 << 26
+#: So many rows of benchmark windows, or digests of leaking texts, go to every task; more are joined by a shuffle.
+BROADCAST_WINDOWS = 500_000
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 #: Words that make up written numbers, alone or joined by hyphens.
@@ -133,7 +141,6 @@ def _both_windows(read: Templates | Question, size: int) -> tuple[np.ndarray, np
 
 @dataclass(frozen=True)
 class Question:
-    item_id: int
     token: np.ndarray
     named: np.ndarray
     plain: np.ndarray
@@ -214,6 +221,8 @@ def _best_match(question: Question, at: np.ndarray, found: np.ndarray, plain: np
     placeholders agree.
     """
     total = len(question.token) - question.size + 1
+    if question.size < LEAST_TOKENS:
+        return float(np.all(question.plain == plain[found[:, None] + np.arange(question.size)], axis=1).any())
     if len(at) < min(COVERAGE * total, COPIED_TOKENS - question.size + 1):
         return 0.0
     shift, at = np.unique(np.stack([found - at, at], 1), axis=0).T
@@ -246,76 +255,119 @@ def _best_match(question: Question, at: np.ndarray, found: np.ndarray, plain: np
     return best / total
 
 
-LEAKS = "array<struct<item_id: bigint, coverage: double>>"
-
-
-def _find(questions: list[Question]) -> Callable[[pa.Array], pa.Array]:
-    """For each text, the questions that it contains."""
-    tables = {}
-    for size in {q.size for q in questions}:
-        own = [(*_both_windows(q, size), i) for i, q in enumerate(questions) if q.size == size]
-        number = np.concatenate([w for w, _, _ in own])
-        order = np.argsort(number, kind="stable")
-        tables[size] = (number[order], np.concatenate([np.full(len(w), i) for w, _, i in own])[order], np.concatenate([at for _, at, _ in own])[order])
-
-    def match(piece: pa.Array) -> list[list[dict]]:
-        read, leaks = templates(piece), [[] for _ in range(len(piece))]
-        for size, (number, question, place) in tables.items():
-            window, start = _both_windows(read, size)
-            lo = np.searchsorted(number, window)
-            known = np.flatnonzero(number[np.minimum(lo, len(number) - 1)] == window)
-            known = known[read.text[start[known]] == read.text[start[known] + size - 1]]
-            lo, count = lo[known], np.searchsorted(number, window[known], "right") - lo[known]
-            entry = np.arange(count.sum()) + np.repeat(lo - np.cumsum(count) + count, count)
-            hit = np.repeat(start[known], count)
-            order = np.lexsort((hit, question[entry], read.text[hit]))
-            hit, entry = hit[order], entry[order]
-            key = read.text[hit] * len(questions) + question[entry]
-            for part in np.split(np.arange(len(hit)), np.flatnonzero(np.diff(key)) + 1) if len(hit) else ():
-                q = questions[question[entry[part[0]]]]
-                coverage = _best_match(q, place[entry[part]], hit[part], read.plain)
-                if coverage:
-                    leaks[read.text[hit[part[0]]]].append({"item_id": q.item_id, "coverage": coverage})
-        return leaks
-
-    def run(column: pa.Array) -> pa.Array:
-        return pa.array([leaks for piece in pieces(column) for leaks in match(piece)], pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64())])))
-    return run
-
-
-def _questions(rows: list) -> list[Question]:
-    read = templates(pa.array([row["text"] for row in rows], pa.string()))
-    ends = np.searchsorted(read.text, np.arange(len(rows) + 1))
-    return [Question(row["item_id"], read.token[a:b], read.named[a:b], read.plain[a:b], read.is_slot[a:b], read.is_opening[a:b], min(WINDOW, b - a))
-            for row, a, b in zip(rows, ends[:-1].tolist(), ends[1:].tolist()) if b - a >= LEAST_TOKENS]
-
-
-def _passes(benchmark: DataFrame) -> list[list[Question]]:
-    """The questions in lots of about ITEMS_PER_PASS, so that a task holds a bounded table."""
-    usable = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
-    n = -(-usable.count() // ITEMS_PER_PASS)
-    lots = (_questions(usable.where(F.pmod(F.xxhash64("item_id"), F.lit(n)) == i).collect()) for i in range(n))
-    return [lot for lot in lots if lot]
+WINDOWS = "array<struct<size: int, number: bigint, least: int>>"
+HITS = "array<struct<number: bigint, at: int, words: binary>>"
+
+
+def _numbered(read: Templates | Question, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each stretch of ``size`` tokens, and where it begins; short ones go by their very words."""
+    number, at = _both_windows(read, size) if size >= LEAST_TOKENS else (_windows(read.plain, size), np.arange(max(0, len(read.plain) - size + 1)))
+    return number.view(np.int64), at
+
+
+def _questions(texts: pa.Array) -> list[Question | None]:
+    """Each text as a question, or None if it has fewer than LEAST_WORDS tokens."""
+    read = templates(texts)
+    ends = np.searchsorted(read.text, np.arange(len(texts) + 1)).tolist()
+    return [Question(read.token[a:b], read.named[a:b], read.plain[a:b], read.is_slot[a:b], read.is_opening[a:b], min(WINDOW, b - a))
+            if b - a >= LEAST_WORDS else None for a, b in zip(ends, ends[1:])]
+
+
+def _item_windows(texts: pa.Array) -> pa.Array:
+    """The different windows of each question, and how many of them a document needs at least."""
+    rows = []
+    for question in _questions(texts):
+        size = question.size if question else 0
+        least = int(min(-(-COVERAGE * (len(question.token) - size + 1) // 1), COPIED_TOKENS - size + 1)) if question else 0
+        rows.append([{"size": size, "number": number, "least": least} for number in np.unique(_numbered(question, size)[0]).tolist()] if question else [])
+    return pa.array(rows, pa.list_(pa.struct([("size", pa.int32()), ("number", pa.int64()), ("least", pa.int32())])))
+
+
+def _window_filter(windows: DataFrame) -> np.ndarray:
+    """FILTER_BITS bits, of which those are set that the last bits of some window number point to."""
+    bit = F.col("number").bitwiseAND(FILTER_BITS - 1)
+    words = windows.select(F.shiftright(bit, 6).alias("word"), F.expr("shiftleft(1L, cast(number & 63 as int))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bits
+
+
+def _find_windows(sizes: list[int], bits: np.ndarray) -> Callable[[pa.Array], pa.Array]:
+    """For each text, its windows that pass the filter, with their places and words."""
+    def find(piece: pa.Array) -> pa.Array:
+        read, found = templates(piece), []
+        for size in sizes:
+            number, at = _numbered(read, size)
+            last = number & (FILTER_BITS - 1)
+            passed = np.flatnonzero((bits[last >> 6] >> (last & 63)) & 1)
+            passed = passed[read.text[at[passed]] == read.text[at[passed] + size - 1]]
+            words = read.plain[at[passed][:, None] + np.arange(size)]
+            found.append((read.text[at[passed]], number[passed], at[passed], [row.tobytes() for row in words]))
+        text, number, at = (np.concatenate([f[i] for f in found]) for i in range(3))
+        order = np.argsort(text, kind="stable")
+        words = pa.array([w for f in found for w in f[3]], pa.binary()).take(pa.array(order))
+        first = np.searchsorted(read.text, text[order])
+        rows = pa.StructArray.from_arrays([pa.array(number[order]), pa.array((at[order] - first).astype(np.int32)), words], ["number", "at", "words"])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(text[order], np.arange(len(piece) + 1)).astype(np.int32)), rows)
+    return by_pieces(find)
+
+
+def _coverage(items: pa.Array, hits: pa.Array) -> pa.Array:
+    """How much of each question stands in the document whose windows are given; 0 if that is no leak."""
+    coded = items.dictionary_encode()
+    questions = _questions(coded.dictionary)
+    flat, ends = hits.flatten(), np.cumsum([0, *hits.value_lengths().to_pylist()]).tolist()
+    result = []
+    for code, a, b in zip(coded.indices.to_pylist(), ends, ends[1:]):
+        question, rows = questions[code], flat.slice(a, b - a)
+        number, found = rows.field("number").to_numpy(), rows.field("at").to_numpy().astype(np.int64)
+        found -= found.min()
+        plain = np.zeros(found.max() + question.size, np.uint64)
+        plain[found[:, None] + np.arange(question.size)] = np.frombuffer(b"".join(rows.field("words").to_pylist()), np.uint64).reshape(-1, question.size)
+        known, at = _numbered(question, question.size)
+        order = np.argsort(known, kind="stable")
+        known, at = known[order], at[order]
+        lo = np.searchsorted(known, number)
+        count = np.searchsorted(known, number, "right") - lo
+        entry = np.arange(count.sum()) + np.repeat(lo - np.cumsum(count) + count, count)
+        result.append(_best_match(question, at[entry], np.repeat(found, count), plain))
+    return pa.array(result, pa.float64())
+
+
+def _matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Pairs of texts and items: doc_id, ``text_key`` (a digest of the text), item_id and coverage.
+
+    Windows of both sides meet in a join by their numbers. A filter of fixed size keeps nearly all
+    windows of other texts out of it. What a document shares with one item is then checked together.
+    """
+    checkpoint_root(docs.sparkSession)
+    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text", F.md5("text").alias("item_key")).distinct()
+    windows = items.select("item_key", "text").distinct().select("item_key", F.inline(F.arrow_udf(_item_windows, WINDOWS)("text"))).checkpoint()
+    sizes = sorted(row["size"] for row in windows.select("size").distinct().collect())  # WINDOW different ones at most
+    if not sizes:
+        return docs.sparkSession.createDataFrame([], "doc_id bigint, text_key string, item_id bigint, coverage double")
+    find = F.arrow_udf(_find_windows(sizes, _window_filter(windows)), HITS)
+    found = docs.select("doc_id", F.md5("text").alias("text_key"), F.inline(find("text")))
+    shared = found.join(bounded_broadcast(windows.drop("size"), BROADCAST_WINDOWS), "number").groupBy("doc_id", "text_key", "item_key").agg(
+        F.collect_list(F.struct("number", "at", "words")).alias("hits"), F.first("least").alias("least")).where(F.size("hits") >= F.col("least"))
+    checked = shared.join(items, "item_key").select("doc_id", "text_key", "item_id", F.arrow_udf(_coverage, "double")("text", "hits").alias("coverage"))
+    return checked.where("coverage > 0")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of documents and the benchmark items they contain: doc_id, item_id and ``coverage``.
 
     An item counts if a place in the document has at least COVERAGE of its template windows and its
-    placeholders are filled consistently, or if COPIED_TOKENS of its tokens stand there in a row. Null and empty texts, and items with fewer than
-    LEAST_TOKENS tokens, match nothing. Repeated rows give repeated pairs; an empty benchmark gives
-    none. Other columns are not read.
+    placeholders are filled consistently, or if COPIED_TOKENS of its tokens stand there in a row.
+    Items with fewer than LEAST_TOKENS tokens count only word for word, and those with fewer than
+    LEAST_WORDS never. Null and empty texts match nothing. Repeated rows give one pair; an empty
+    benchmark gives none. Other columns are not read.
     """
-    found = [docs.select("doc_id", F.inline(F.arrow_udf(_find(lot), LEAKS)("text"))) for lot in _passes(benchmark)]
-    result = docs.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, coverage double") if not found else found[0]
-    for more in found[1:]:
-        result = result.unionByName(more)
-    return result
+    return _matches(docs, benchmark).drop("text_key")
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns as they are, that contain no benchmark item."""
-    for lot in _passes(benchmark):
-        leaks = F.arrow_udf(_find(lot), LEAKS)("text")
-        docs = docs.select(F.struct("*").alias("row"), leaks.alias("leaks")).where(F.size("leaks") == 0).select("row.*")
-    return docs
+    leaking = _matches(docs, benchmark).select("text_key").distinct().checkpoint()
+    keyed = docs.select(F.struct("*").alias("row"), F.md5("text").alias("text_key"))
+    return keyed.join(bounded_broadcast(leaking, BROADCAST_WINDOWS), "text_key", "left_anti").select("row.*")

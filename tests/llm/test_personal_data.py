@@ -52,6 +52,14 @@ def test_long_runs_neither_overflow_nor_hang(spark):
     assert [len(r["spans"]) for r in rows] == [0, 1, 0, 0, 0]
 
 
+def test_a_log_file_full_of_addresses(spark):
+    text = "".join(f"{i} from u{i}@ex.org at 10.0.{i % 300}.7 ok\n" for i in range(20_000))
+    found = spark.createDataFrame([(text,)], "text string").select("text", personal_data.find_spans("text").alias("spans"))
+    row = found.select("spans", personal_data.masked(F.col("text"), F.col("spans")).alias("text")).first()
+    assert [(s["start"], s["rank"], s["end"]) for s in row["spans"]] == _plain_search(text)
+    assert row["text"] == "".join(f"{i} from <EMAIL> at {'<IP>' if i % 300 < 256 else f'10.0.{i % 300}.7'} ok\n" for i in range(20_000))
+
+
 def test_checksum_context_and_masking(spark):
     text = "Account DE89 3704 0044 0532 0130 00, not DE88 3704 0044 0532 0130 00. SSN 078-05-1120, part 078-05-1121. Mail a@b.org now"
     docs = spark.createDataFrame([(1, text, len(text))], "doc_id bigint, text string, n_chars bigint")

@@ -30,6 +30,18 @@ def test_records_are_where_the_list_says(spark, tmp_path):
         assert sha256(record[10:-4]).digest() == bytes(row["digest"])
 
 
+def test_archives_of_the_older_version(spark, tmp_path):
+    record = "WARC/1.0\r\nWARC-Record-ID: <urn:{0}>\r\nContent-Length: 3\r\n\r\n{0}{0}{0}\r\n\r\n"
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old/crawl-1.warc.gz").write_bytes(b"".join(gzip.compress(record.format(i).encode()) for i in range(5)))
+    for part in ("c000", "c001"):
+        (tmp_path / f"old/part-00003-8d1f-{part}.warc").write_text(record.format(7), newline="")
+    rows = warc.list_records(spark, str(tmp_path / "old")).orderBy("archive", "offset").collect()
+    size = len(record.format(0))
+    assert [(r["archive"], r["offset"], r["record_id"]) for r in rows] == [
+        *[("crawl-1.warc.gz", i * size, f"<urn:{i}>") for i in range(5)], ("part-00003", 0, "<urn:7>"), ("part-00003-c001", 0, "<urn:7>")]
+
+
 def test_audit_locates_changed_missing_and_moved_records(spark, tmp_path):
     pages = _pages(spark)
     altered = {

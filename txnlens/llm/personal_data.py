@@ -63,6 +63,9 @@ LEAST_SCORE = 0.5
 #: Two code points of equal length in UTF-8; the first marks the ends of matches.
 MARK, STAND_IN = "", ""
 
+#: Parts of a text, or spans, that are worked on together; even, so that a block never begins with a match.
+BLOCK = 128
+
 SPAN = "struct<start: int, rank: int, end: int, kind: string, score: double>"
 
 
@@ -105,7 +108,8 @@ def _spans_of(text: Column, kind: str) -> Column:
     """Confirmed matches of one kind, in text order.
 
     The text is cut at both ends of each match, so that every second part is a match; their
-    summed lengths give the positions.
+    summed lengths give the positions. Parts go by blocks, since each span that is added to a list
+    copies the list.
     """
     parts = F.split(F.regexp_replace(text, PATTERNS[kind], f"{MARK}$0{MARK}"), MARK)
 
@@ -118,9 +122,23 @@ def _spans_of(text: Column, kind: str) -> Column:
         wanted = F.lit(True) if kind in BASE_KINDS else score >= LEAST_SCORE
         found = F.when(seen["match"] & CHECKS[kind](part) & wanted, F.array_append(seen["found"], span)).otherwise(seen["found"])
         return F.struct(end.alias("at"), (~seen["match"]).alias("match"), part.alias("before"), found.alias("found"))
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("match"), F.lit("").alias("before"),
-                     F.array().cast(f"array<{SPAN}>").alias("found"))
-    return F.aggregate(parts, start, add, lambda seen: seen["found"])
+
+    def by_blocks(parts: Column) -> Column:
+        def block(first: Column) -> Column:
+            return F.slice(parts, first + 1, F.lit(BLOCK))
+
+        def place(seen: Column, first: Column) -> Column:
+            here = F.struct(seen["at"].alias("at"), first.alias("first"))
+            return F.struct((seen["at"] + F.length(F.array_join(block(first), ""))).alias("at"), F.array_append(seen["blocks"], here).alias("blocks"))
+
+        def spans(here: Column) -> Column:
+            start = F.struct(here["at"].alias("at"), F.lit(False).alias("match"), F.coalesce(F.get(parts, here["first"] - 1), F.lit("")).alias("before"),
+                             F.array().cast(f"array<{SPAN}>").alias("found"))
+            return F.aggregate(block(here["first"]), start, add, lambda seen: seen["found"])
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<at: int, first: int>>").alias("blocks"))
+        places = F.aggregate(F.sequence(F.lit(0), F.size(parts) - 1, F.lit(BLOCK)), start, place, lambda seen: seen["blocks"])
+        return F.flatten(F.transform(places, spans))
+    return F.transform(F.array(parts), by_blocks)[0]  # as an element, the parts are computed once
 
 
 def find_spans(text: str) -> Column:
@@ -156,12 +174,23 @@ def masked(text: Column, spans: Column) -> Column:
 
     Of overlapping spans the first gives the label, and the whole stretch goes.
     """
-    def cut(done: Column, span: Column) -> Column:
-        gap = F.concat(F.substr(text, done["at"] + 1, span["start"] - done["at"]), F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= done["at"], F.array_append(done["parts"], gap)).otherwise(done["parts"]).alias("parts"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.aggregate(spans, start, cut, lambda done: F.concat(F.array_join(done["parts"], ""), F.substr(text, done["at"] + 1)))
+    none = F.array().cast("array<string>")
+
+    def cut_block(done: Column, first: Column) -> Column:
+        block = F.slice(spans, first + 1, F.lit(BLOCK))
+        end = F.greatest(done["at"], F.array_max(F.transform(block, lambda span: span["end"])))
+
+        def cut(stretch: Column) -> Column:
+            def replace(new: Column, span: Column) -> Column:
+                gap = F.concat(F.substr(stretch, new["at"] - done["at"] + 1, span["start"] - new["at"]), F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+                return F.struct(F.greatest(new["at"], span["end"]).alias("at"),
+                                F.when(span["start"] >= new["at"], F.array_append(new["parts"], gap)).otherwise(new["parts"]).alias("parts"))
+            return F.aggregate(block, F.struct(done["at"].alias("at"), none.alias("parts")), replace, lambda new: F.array_join(new["parts"], ""))
+        stretch = F.substr(text, done["at"] + 1, end - done["at"])
+        return F.struct(end.alias("at"), F.array_append(done["parts"], F.transform(F.array(stretch), cut)[0]).alias("parts"))
+    blocks = F.sequence(F.lit(0), F.greatest(F.size(spans) - 1, F.lit(0)), F.lit(BLOCK))
+    return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), none.alias("parts")), cut_block,
+                       lambda done: F.concat(F.array_join(done["parts"], ""), F.substr(text, done["at"] + 1)))
 
 
 def mask_documents(docs: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from txnlens.llm.batches import flat_text
 
-VERSION = "WARC/1.1\r\n"
+#: Every record begins so; then come the minor version, of as many bytes as MINOR, and the headers.
+VERSION, MINOR = "WARC/1.", "1\r\n"
 END = "\r\n\r\n"
 #: Bytes of an archive under one node, from the roots down; a root has the whole archive.
 LEVELS = (1 << 62, 64 << 20, 1 << 20)
@@ -28,7 +29,7 @@ def _record(date: str) -> Column:
     headers = F.concat_ws("\r\n", F.lit("WARC-Type: resource"), F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")), F.lit(">")),
                           F.lit(f"WARC-Date: {date}"), F.concat(F.lit("WARC-Target-URI: "), uri), F.lit("Content-Type: text/html; charset=utf-8"),
                           F.concat(F.lit("WARC-Block-Digest: sha256:"), F.sha2(block, 256)), F.concat(F.lit("Content-Length: "), F.octet_length(block)))
-    return F.concat(F.lit(VERSION), headers, F.lit(END), block)
+    return F.concat(F.lit(VERSION + MINOR), headers, F.lit(END), block)
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
@@ -70,7 +71,7 @@ def _measure_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         record = held.removesuffix(END.encode()) if len(held) != _length(held) else held  # the archive's last one has its line ends
         if record:
             size = len(VERSION) + len(record) + len(END)
-            rows.append((archive, offset, size, _header(record, b"warc-record-id"), _header(record, b"warc-target-uri"), sha256(record).digest()))
+            rows.append((archive, offset, size, _header(record, b"warc-record-id"), _header(record, b"warc-target-uri"), sha256(record[len(MINOR):]).digest()))
             offset += size
     for batch in batches:
         data, bounds = flat_text(batch["value"])
@@ -96,11 +97,12 @@ def _measure_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def list_records(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the archives in a folder, with its place, ids and SHA-256.
 
-    Offsets count uncompressed bytes. An archive goes by its file name up to the part that differs
+    Offsets count uncompressed bytes; a digest covers all of a record but its version line. Archives of
+    versions 1.0 and 1.1 are read. An archive goes by its file name up to the part that differs
     between writing jobs. Each archive is read once, from start to end, by one task.
     """
     lines = spark.read.option("lineSep", END + VERSION).text(path)
-    name = F.regexp_replace("_metadata.file_name", r"^(part-\d+)-.*$", "$1")
+    name = F.regexp_replace("_metadata.file_name", r"^(part-\d+)-.*?(?:-c000|(-c\d+))?\..*$", "$1$2")
     return lines.select(name.alias("archive"), "value").mapInArrow(
         _measure_records, "archive string, offset bigint, size bigint, record_id string, uri string, digest binary")
 

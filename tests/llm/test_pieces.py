@@ -18,6 +18,7 @@ def test_texts_encode_and_decode_as_in_the_library():
     library = sentencepiece.SentencePieceProcessor(model_file=default_model_file())
     draw = random.Random(2)
     texts = ["".join(draw.choice(PARTS) for _ in range(draw.randint(0, 60))) for _ in range(5000)]
+    texts += ["".join(draw.choice("ABCDEFabcdefghijklmnoprstuvwxyz0123456789+/的是一不了人我在有") for _ in range(200_000))]
     texts += ["", " ", "x" * 20000, " " * 5000, "-=" * 3000, "abcd" * 5000]
     vocabulary = pieces.load_vocabulary(default_model_file())
     ids = pieces.encode_texts(pa.array(texts), vocabulary)

@@ -50,6 +50,8 @@ class Vocabulary:
     spaced: np.ndarray
     #: Whether no piece has a space behind another character, so that words can be encoded apart.
     splits: bool
+    #: Pairs of characters that stand side by side in some piece, numbered like ``pairs``.
+    neighbours: np.ndarray
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
@@ -85,7 +87,8 @@ def load_vocabulary(model_file: str) -> Vocabulary:
             texts.append({PIECE.CONTROL: b"", PIECE.UNKNOWN: " ⁇ ".encode()}.get(p.type, p.piece.replace(SPACE, " ").encode()))
     return Vocabulary(symbols, size, byte_ids, pairs, joined, ranks, eager, np.frombuffer(b"".join(texts), np.uint8),
                       np.cumsum([0, *map(len, texts)]), np.array([p.piece.startswith(SPACE) for p in model.pieces]),
-                      not any(SPACE in p.lstrip(SPACE) for p in normal))
+                      not any(SPACE in p.lstrip(SPACE) for p in normal),
+                      np.unique([symbols[a] * size + symbols[b] for p in normal for a, b in zip(p, p[1:])]))
 
 
 def _joined_ranks(symbols: np.ndarray, at: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -145,6 +148,18 @@ def merge_rounds(symbols: np.ndarray, word: np.ndarray, vocabulary: Vocabulary)
     return final[order], word[order]
 
 
+def _cut_apart(symbols: np.ndarray, word: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Number the parts of words between which no merge can happen, since no piece has their two characters side by side.
+
+    Parts merge at the same time, so a long text without spaces takes as few rounds as its longest part.
+    """
+    left, right = symbols[:-1].astype(np.int64), symbols[1:]
+    key = left * vocabulary.n_symbols + right
+    found = np.minimum(np.searchsorted(vocabulary.neighbours, key), len(vocabulary.neighbours) - 1)
+    joins = (vocabulary.neighbours[found] == key) & (left < vocabulary.n_symbols) & (right < vocabulary.n_symbols) & (word[1:] == word[:-1])
+    return np.cumsum(np.append(False, ~joins)[:len(word)], dtype=np.int32)
+
+
 def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Ids of each word, flat, and how many each has."""
     data, offsets = flat_text(words)
@@ -155,7 +170,10 @@ def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray,
     symbol_of = np.zeros(0x110000, np.int32)
     for c in np.flatnonzero(np.bincount(chars)).tolist():
         symbol_of[c] = known.get(chr(c), vocabulary.n_symbols + c)
-    symbols, word = merge_rounds(symbol_of[chars], word, vocabulary)
+    part = _cut_apart(symbol_of[chars], word, vocabulary)
+    first = np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(part)])
+    symbols, part = merge_rounds(symbol_of[chars], part, vocabulary)
+    word = word[first][part]
     odd = symbols >= len(vocabulary.spaced)
     if odd.any():
         extra = {i: c for c, i in vocabulary.symbols.items() if i >= len(vocabulary.spaced)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import tempfile
 
 import pytest
@@ -79,3 +80,16 @@ def test_a_folder_of_csvs_with_different_column_orders(spark, tmp_path):
     (tmp_path / "d.csv").write_text("Note,note\n1,2\n")
     with pytest.raises(PythonException, match="same name"):
         scan_csv(spark, str(tmp_path), schema).collect()
+
+
+def test_csv_rows_are_read_as_wide_as_the_widest_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("note\nx\n")
+    (tmp_path / "b.csv").write_text('amount_inr,"Sender\nBank, first",note\n20,SBI,y\n', newline="")
+    with gzip.open(tmp_path / "c.csv.gz", "wt") as packed:
+        packed.write("note,amount_inr\nz,30\n")
+    rows = scan_csv(spark, str(tmp_path), StructType.fromDDL("amount_inr bigint, note string"))
+    assert sorted(map(tuple, rows.collect()), key=repr) == [(20, "y"), (30, "z"), (None, "x")]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "_2#" in plan and "_3#" not in plan
+    with pytest.raises(PythonException, match="more than 2 columns"):
+        scan_csv(spark, str(tmp_path), rows.schema, max_columns=2).collect()

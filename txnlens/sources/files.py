@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import logging
 from collections.abc import Callable, Iterator
 
@@ -17,7 +19,30 @@ from txnlens.functions.text import normalize_columns, normalize_name
 log = logging.getLogger(__name__)
 
 
-def _columns_by_header(names: list[str], normalize: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _most_columns(spark: SparkSession, files: list[str], enough: int, head_bytes: int = 65_536) -> int:
+    """The columns of the widest header among CSV ``files``, at most ``enough``; only their first bytes are read.
+
+    A header longer than those counts as ``enough``.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+    most = 1
+    for file in files:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        stream, codec = path.getFileSystem(conf).open(path), codecs.getCodec(path)
+        stream = codec.createInputStream(stream) if codec else stream
+        head = bytes(stream.readNBytes(head_bytes))
+        stream.close()
+        rows = csv.reader(io.StringIO(head.decode("utf-8", "replace"), newline=""))
+        header = next((row for row in rows if row), [])
+        whole = len(head) < head_bytes or next(rows, None) is not None
+        most = max(most, len(header) if whole else enough)
+        if most >= enough:
+            return enough
+    return most
+
+
+def _columns_by_header(names: list[str], normalize: bool, max_columns: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pick ``names`` from rows of text columns in file order, the first row of each file being its header.
 
     The last column of the rows is the path of their file.
@@ -27,8 +52,8 @@ def _columns_by_header(names: list[str], normalize: bool) -> Callable[[Iterator[
         wanted = [name for name in found if name in names]
         if len(set(wanted)) < len(wanted):
             raise ValueError(f"{path}: several columns have the same name in {header}")
-        if header[-1] is not None:
-            raise ValueError(f"{path}: more than {len(header) - 1} columns")
+        if len(header) > max_columns and header[-1] is not None:
+            raise ValueError(f"{path}: more than {max_columns} columns")
         return {name: found.index(name) for name in wanted}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,9 +86,11 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, n
         first = reader.option("header", True).csv(path)
         schema = StructType([StructField(name, StringType()) for name in (normalize_columns(first) if normalize else first).columns])
     names = [field.name for field in schema]
-    fields = StructType([StructField(f"_{i}", StringType()) for i in range(max_columns + 1)])
+    # Every field that a row lacks costs the parser an exception, so rows are read no wider than the headers are.
+    files = reader.schema("_0 string").csv(path).inputFiles()
+    fields = StructType([StructField(f"_{i}", StringType()) for i in range(_most_columns(spark, files, max_columns + 1))])
     rows = reader.option("header", False).schema(fields).csv(path).select("*", F.col("_metadata.file_path").alias("_file"))
-    text = rows.mapInArrow(_columns_by_header(names, normalize), StructType([StructField(name, StringType()) for name in names]))
+    text = rows.mapInArrow(_columns_by_header(names, normalize, max_columns), StructType([StructField(name, StringType()) for name in names]))
     return text.select(*[F.nullif(F.col(f"`{f.name}`"), F.lit("")).try_cast(f.dataType).alias(f.name) for f in schema])
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from txnlens.plans import model_jobs, presets
 from txnlens.plans.common import transactions
+from txnlens.schema import TXN_RAW
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +38,16 @@ def test_importances_and_summary_describe_this_fit(spark, fit):
     assert summary["top_predictor"] == next(r["label"] for r in table if r["rank"] == 1)
 
 
+def test_the_split_reads_stored_rows(spark, tmp_path, monkeypatch):
+    made = {"transaction_id": "concat('T', id)", "fraud_flag": "id % 5", "ingested_at": "timestamp_ntz'2024-01-01 00:00:00'"}
+    spark.range(50).select(*[F.expr(made.get(f.name, "null")).cast(f.dataType).alias(f.name) for f in TXN_RAW]).write.parquet(f"{tmp_path}/in/txn_raw.parquet")
+    read = []
+    real = model_jobs.split.stratified_split
+    monkeypatch.setattr(model_jobs.split, "stratified_split", lambda rows, **settings: read.extend(rows.inputFiles()) or real(rows, **settings))
+    rows = model_jobs._prepared(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert rows.count() == 50 and read and all("/out/" in file for file in read)
+
+
 def test_class_balance_counts_every_row(spark, fit):
     data_dir, out_dir, _ = fit
     rows = {(r["stage"], r["fraud_flag"]): r["rows"] for r in model_jobs.class_balance(spark, data_dir).collect()}

@@ -1,0 +1,58 @@
+"""Boosted trees on small frames built here."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from txnlens.model import boosting, train
+
+
+def _frame(spark, n=600):
+    """Rows whose label is 1 where the second feature is above 4, with some noise."""
+    rnd = np.random.default_rng(5)
+    values = rnd.integers(0, 9, (n, 5)).astype(float)
+    labels = (values[:, 1] > 4) ^ (rnd.random(n) < 0.1)
+    return spark.createDataFrame([(int(y), x.tolist()) for y, x in zip(labels, values)], "fraud_flag int, features array<double>").repartition(3)
+
+
+def test_a_split_is_the_best_of_all(spark):
+    data = _frame(spark)
+    rows = data.collect()
+    x, g = np.array([r["features"] for r in rows]), np.array([0.5 - r["fraud_flag"] for r in rows])
+
+    def worth(side):
+        return g[side].sum() ** 2 / (0.25 * side.sum() + boosting.SHRINKAGE)
+    best = max((worth(x[:, f] <= v) + worth(x[:, f] > v), f, v) for f in range(5) for v in range(8))
+    model = train.fit_gbt(data, trees=1, depth=1, rate=1.0, row_sample=1.0, feature_sample=1.0)
+    assert (model.feature[0, 0], model.threshold[0, 0]) == best[1:]
+    left = x[:, best[1]] <= best[2]
+    assert np.allclose(model.value[0], [-g[side].sum() / (0.25 * side.sum() + boosting.SHRINKAGE) for side in (left, ~left)])
+
+
+def test_each_tree_draws_its_features(spark):
+    model = train.fit_gbt(_frame(spark), trees=boosting.STRIDE + 2, depth=4, feature_sample=0.4)
+    used = [set(f[np.isfinite(t)]) for f, t in zip(model.feature, model.threshold)]
+    assert all(len(u) <= 2 for u in used) and set.union(*used) == set(range(5))
+    assert model.importances.argmax() == 1 and abs(model.importances.sum() - 1) < 1e-9
+
+
+def test_deeper_sums_follow_from_the_parents(spark):
+    """The leaves of a deep tree hold what their rows add up to, though half of the nodes were never summed."""
+    data = _frame(spark)
+    model = train.fit_gbt(data, trees=1, depth=4, rate=1.0, row_sample=1.0, feature_sample=1.0)
+    rows = data.collect()
+    x, g = np.array([r["features"] for r in rows]), np.array([0.5 - r["fraud_flag"] for r in rows])
+    leaf = boosting._nodes(np.ascontiguousarray(x.T), model.feature[0], model.threshold[0], 4)
+    for i in set(leaf):
+        assert np.isclose(model.value[0, i], -g[leaf == i].sum() / (0.25 * (leaf == i).sum() + boosting.SHRINKAGE))
+
+
+def test_a_saved_model_scores_the_same(spark, tmp_path):
+    data = _frame(spark)
+    model = train.fit_gbt(data, trees=25, depth=3, rate=0.3)
+    model.save(f"{tmp_path}/model")
+    again = boosting.BoostedTrees.load(spark, f"{tmp_path}/model")
+    rows = data.select("fraud_flag", model.probability(F.col("features")).alias("one"), again.probability(F.col("features")).alias("two")).collect()
+    assert all(r["one"] == r["two"] for r in rows)
+    assert sum((r["one"] >= 0.5) == r["fraud_flag"] for r in rows) > 0.85 * len(rows)

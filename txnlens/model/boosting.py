@@ -1,0 +1,217 @@
+"""Gradient-boosted trees for a 0/1 label, fitted on sums per range of values.
+
+Every feature is cut into at most BINS ranges once, so that a row takes a byte per feature. The rows
+stay cached in blocks, evenly spread, each with the log-odds that the trees so far give it. For each
+level of a tree, the tasks sum gradients by node, feature and range. Only these sums travel, and their
+size does not depend on the number of rows. Of two sibling nodes only the lighter one is summed; the
+other is the rest of their parent.
+
+A tree is complete: a node that is not worth a split sends all its rows to the left.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BINS = 128
+BLOCK_ROWS = 65_536
+#: Added to the weight of a leaf, so that few rows move the score less.
+SHRINKAGE = 1.0
+#: Least weight, p(1 - p) summed over the rows, on each side of a split; one undecided row has 0.25.
+LEAST_WEIGHT = 0.1
+#: Trees after which rows are derived from the last such point again, which keeps their lineage short.
+STRIDE = 20
+#: Tasks whose sums the driver adds up alone.
+DIRECT_TASKS = 64
+COLUMNS = ["feature", "threshold", "value", "importance"]
+
+
+def _nodes(values: np.ndarray, feature: np.ndarray, cut: np.ndarray, levels: int) -> np.ndarray:
+    """The node, counted within its level, that each column of ``values`` (features x rows) reaches after ``levels`` splits."""
+    n = values.shape[1]
+    flat, at, node = values.reshape(-1), np.arange(n), np.zeros(n, np.int64)
+    for level in range(levels):
+        here = slice(2**level - 1, 2 ** (level + 1) - 1)
+        node = 2 * node + (flat[(feature[here] * n)[node] + at] > cut[here][node])
+    return node
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """Fitted trees, a row of each array per tree: splits level by level, leaf values, and each feature's share of the gain."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    value: np.ndarray
+    importance: np.ndarray
+
+    @property
+    def depth(self) -> int:
+        return self.value.shape[1].bit_length() - 1
+
+    @property
+    def importances(self) -> np.ndarray:
+        """Gain per feature, summing to one, with every tree that splits counting the same."""
+        total = self.importance.sum(axis=0)
+        return total / (total.sum() or 1)
+
+    def probability(self, features: Column) -> Column:
+        """The probability of label 1 for an ``array<double>`` column."""
+        @F.arrow_udf("double")
+        def scored(rows: pa.Array) -> pa.Array:
+            values = np.ascontiguousarray(rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1).T)
+            odds = np.zeros(len(rows))
+            for feature, threshold, value in zip(self.feature, self.threshold, self.value):
+                odds += value[_nodes(values, feature, threshold, self.depth)]
+            return pa.array(1 / (1 + np.exp(-odds)))
+        return scored(features)
+
+    def save(self, path: str) -> None:
+        """Write the trees as a table, a row per tree, in place of what ``path`` held."""
+        rows = [(i, *[getattr(self, c)[i].tolist() for c in COLUMNS]) for i in range(len(self.value))]
+        SparkSession.active().createDataFrame(
+            rows, "tree int, feature array<int>, threshold array<double>, value array<double>, importance array<double>"
+        ).coalesce(1).write.mode("overwrite").parquet(path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> BoostedTrees:
+        trees = spark.read.parquet(path).orderBy("tree").collect()
+        return BoostedTrees(*[np.array([t[c] for t in trees]) for c in COLUMNS])
+
+
+def _cuts(data: DataFrame) -> list[np.ndarray]:
+    """Per feature, the values that end a range: evenly spaced quantiles of all rows."""
+    width = len(data.select("features").first()[0])
+    wide = data.select(*[F.col("features")[i].alias(f"f{i}") for i in range(width)])
+    found = wide.approxQuantile(wide.columns, [i / (BINS - 1) for i in range(BINS - 1)], 0.2 / BINS)
+    return [np.unique(f) for f in found]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], cuts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Rows of (label, features) as blocks of a byte per value."""
+    def block(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        values = np.concatenate([b.column(1).flatten().to_numpy() for b in held]).reshape(-1, len(cuts))
+        codes = np.stack([np.searchsorted(c, values[:, i]).astype(np.uint8) for i, c in enumerate(cuts)])
+        labels = np.concatenate([b.column(0).to_numpy() for b in held]).astype(np.uint8)
+        return pa.RecordBatch.from_pydict({"codes": [codes.tobytes()], "labels": [labels.tobytes()]})
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= BLOCK_ROWS:
+            yield block(held)
+            held = []
+    if sum(b.num_rows for b in held):
+        yield block(held)
+
+
+def _opened(numbered: tuple) -> tuple:
+    """(number, codes, labels, log-odds) of a stored block."""
+    row, number = numbered
+    labels = np.frombuffer(row["labels"], np.uint8)
+    return number, np.frombuffer(row["codes"], np.uint8).reshape(-1, len(labels)), labels, np.zeros(len(labels), np.float32)
+
+
+def _moved(block: tuple, trees: list[tuple]) -> tuple:
+    """The block with the leaf values of further ``trees`` in its log-odds."""
+    number, codes, labels, odds = block
+    for feature, cut, value in trees:
+        odds = odds + value.astype(np.float32)[_nodes(codes, feature, cut, len(value).bit_length() - 1)]
+    return number, codes, labels, odds
+
+
+def _sums(blocks: Iterator[tuple], feature: np.ndarray, cut: np.ndarray, level: int, slot: np.ndarray, columns: np.ndarray,
+          row_sample: float, seed: tuple) -> Iterator[np.ndarray]:
+    """Gradients and weights of the tree's rows by slot, feature and range; ``slot`` is -1 for nodes left out."""
+    slots = int(slot.max()) + 1
+    total = np.zeros((2, slots, len(columns), BINS))
+    for number, codes, labels, odds in blocks:
+        drawn = np.random.default_rng([*seed, number]).random(len(labels), np.float32) < row_sample
+        into = slot[_nodes(codes, feature, cut, level)]
+        rows = np.flatnonzero(drawn & (into >= 0))
+        p = 1 / (1 + np.exp(-odds[rows]))
+        weighed = (p - labels[rows]).astype(float), (p * (1 - p)).astype(float)
+        first = into[rows] * BINS
+        for i, column in enumerate(columns):
+            key = first + codes[column][rows]
+            for kind, weights in enumerate(weighed):
+                total[kind, :, i] += np.bincount(key, weights, slots * BINS).reshape(slots, BINS)
+    yield total
+
+
+def _best(sums: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per node: the best split's place among ``sums``, its range and gain, and (gradient, weight) to the left and right of it."""
+    left = sums.cumsum(axis=3)
+    both = left[..., -1:]
+    right = both - left
+
+    def worth(side: np.ndarray) -> np.ndarray:
+        return side[0] ** 2 / (np.maximum(side[1], 0) + SHRINKAGE)
+    gain = np.where(np.minimum(left[1], right[1]) >= LEAST_WEIGHT, worth(left) + worth(right) - worth(both), 0)
+    gain = gain.reshape(len(gain), -1)
+    node, best = np.arange(len(gain)), gain.argmax(axis=1)
+    splits = gain[node, best] > 1e-9
+    place, cut = np.divmod(np.where(splits, best, BINS - 1), BINS)  # nothing lies beyond the last range
+    return place, cut, np.where(splits, gain[node, best], 0), left[:, node, place, cut], right[:, node, place, cut]
+
+
+def _grown(rows: RDD, depth: int, columns: np.ndarray, row_sample: float, seed: tuple) -> tuple[np.ndarray, ...]:
+    """(feature, range, gain) of the splits of one tree, and (gradient, weight) of its leaves."""
+    feature, cut, gain = np.zeros(2**depth - 1, np.int64), np.full(2**depth - 1, BINS - 1), np.zeros(2**depth - 1)
+    slot, lighter = np.zeros(1, np.int64), None
+    for level in range(depth):
+        parts = rows.mapPartitions(partial(_sums, feature=feature, cut=cut, level=level, slot=slot, columns=columns, row_sample=row_sample, seed=seed))
+        found = parts.reduce(np.add) if rows.getNumPartitions() <= DIRECT_TASKS else parts.treeReduce(np.add)
+        if lighter is None:
+            sums = found
+        else:
+            parent, at = sums, np.arange(len(lighter))
+            sums = np.empty((2, 2 * len(lighter), *parent.shape[2:]))
+            sums[:, 2 * at + lighter], sums[:, 2 * at + 1 - lighter] = found, parent - found
+        here = slice(2**level - 1, 2 ** (level + 1) - 1)
+        place, cut[here], gain[here], left, right = _best(sums)
+        feature[here] = columns[place]
+        lighter = (right[1] < left[1]).astype(np.int64)
+        slot = np.full(2 ** (level + 1), -1)
+        slot[2 * np.arange(2**level) + lighter] = np.arange(2**level)
+    return feature, cut, gain, np.stack([left, right], axis=2).reshape(2, -1)
+
+
+def fit(data: DataFrame, label: str, trees: int, depth: int, rate: float, row_sample: float, feature_sample: float, seed: int) -> BoostedTrees:
+    """Fit on (``label``, ``features`` array<double>); every tree draws its rows and features anew."""
+    cuts = _cuts(data)
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    stored = data.select(F.col(label).cast("int"), "features").mapInArrow(partial(_blocks, cuts=cuts), "codes binary, labels binary")
+    tasks = cores * max(1, data.rdd.getNumPartitions() // cores)
+    rows = start = stored.repartition(tasks).rdd.zipWithUniqueId().map(_opened).persist(StorageLevel.MEMORY_AND_DISK)
+    draw = np.random.default_rng(seed)
+    since: list[tuple] = []
+    old: list[RDD] = []
+    fitted = []
+    for number in range(trees):
+        columns = np.sort(draw.permutation(len(cuts))[: max(1, round(feature_sample * len(cuts)))])
+        feature, cut, gain, (gradient, weight) = _grown(rows, depth, columns, row_sample, (seed, number))
+        for done in old:  # the rows that followed from them are cached by now
+            done.unpersist()
+        value = -rate * gradient / (np.maximum(weight, 0) + SHRINKAGE)
+        threshold = [cuts[f][c] if g > 0 else np.inf for f, c, g in zip(feature, cut, gain)]
+        share = np.bincount(feature, gain, len(cuts))
+        fitted.append((feature, threshold, value, share / (share.sum() or 1)))
+        since.append((feature, cut, value))
+        if len(since) == STRIDE:
+            old = [rows, start]
+            rows = start = start.map(partial(_moved, trees=since)).persist(StorageLevel.MEMORY_AND_DISK)
+            since = []
+        else:
+            old = [rows] if rows is not start else []
+            rows = rows.map(partial(_moved, trees=since[-1:])).persist(StorageLevel.MEMORY_AND_DISK)
+    for done in {rows, start, *old}:
+        done.unpersist()
+    return BoostedTrees(*[np.array(x) for x in zip(*fitted)])
